@@ -42,29 +42,18 @@ def load_dictionary(aliases: DataFrame) -> DataFrame:
     alias collapse; an alias with two or more names is rejected (see
     :func:`rejected_aliases`).  Columns: alias, standard_name.
     """
-    return (
-        _alias_names(aliases)
-        .where(F.col("names") == 1)
-        .select("alias", F.col("first_name").alias("standard_name"))
-    )
+    spans = _named(aliases).groupBy("alias").agg(F.min("standard_name").alias("lo"), F.max("standard_name").alias("hi"))
+    return spans.where(F.col("lo") == F.col("hi")).select("alias", F.col("lo").alias("standard_name"))
 
 
 def rejected_aliases(aliases: DataFrame) -> DataFrame:
     """Aliases that map to several canonical names, with the sorted conflicting names."""
-    return _alias_names(aliases).where(F.col("names") > 1).select("alias", "conflicting_names")
-
-
-def _alias_names(aliases: DataFrame) -> DataFrame:
-    return (
-        aliases.where(F.col("standard_name").isNotNull())
-        .select(F.lower("name_stack").alias("alias"), "standard_name")
-        .groupBy("alias")
-        .agg(
-            F.count_distinct("standard_name").alias("names"),
-            F.min("standard_name").alias("first_name"),
-            F.array_sort(F.collect_set("standard_name")).alias("conflicting_names"),
-        )
-    )
+    names = _named(aliases).groupBy("alias").agg(F.array_sort(F.collect_set("standard_name")).alias("conflicting_names"))
+    return names.where(F.size("conflicting_names") > 1)
+
+
+def _named(aliases: DataFrame) -> DataFrame:
+    return aliases.where(F.col("standard_name").isNotNull()).select(F.lower("name_stack").alias("alias"), "standard_name")
 
 
 def _quote(alias: Column) -> Column:
@@ -93,7 +82,12 @@ class _Keyed:
 
 
 def _keyed_dictionary(dictionary: DataFrame, boundary: str, broadcast_rows: int) -> _Keyed:
-    """Aliases keyed by their first word run (or, with none, their first character)."""
+    """Aliases keyed by their first word run (or, with none, their first character).
+
+    At most ``broadcast_rows`` + 1 rows are fetched to decide: a dictionary
+    within the limit is broadcast from those rows, a larger one stays
+    distributed and is joined by shuffle.
+    """
     alias = F.col("alias")
     first_run = F.nullif(F.regexp_extract(alias, WORD_RUN, 0), F.lit(""))
     keyed = dictionary.where(F.length(alias) > 0).select(
@@ -104,13 +98,16 @@ def _keyed_dictionary(dictionary: DataFrame, boundary: str, broadcast_rows: int)
         _match_pattern(alias, boundary).alias("pattern"),
         "standard_name",
     )
-    sized = keyed.agg(F.count(F.lit(1)).alias("n"), F.max(F.col("symbol_key").cast("int")).alias("sym")).first()
-    n, sym = (sized["n"] or 0), bool(sized["sym"] or 0)
-    table = F.broadcast(keyed) if n <= broadcast_rows else keyed
-    return _Keyed(table, sym)
+    head = keyed.limit(broadcast_rows + 1).collect()
+    if len(head) <= broadcast_rows:
+        spark = dictionary.sparkSession
+        local = spark.createDataFrame(head, keyed.schema) if head else spark.createDataFrame([], keyed.schema)
+        return _Keyed(F.broadcast(local), any(r["symbol_key"] for r in head))
+    has_symbols = keyed.where("symbol_key").limit(1).count() > 0
+    return _Keyed(keyed, has_symbols)
 
 
-def match_pairs(
+def alias_hits(
     posts: DataFrame,
     dictionary: DataFrame,
     key: str = "id",
@@ -118,11 +115,7 @@ def match_pairs(
     boundary: str = "word",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Distinct (key, standard_name) pairs such that an alias of the name matches the post's text.
-
-    Posts without a match give no row.  ``dictionary`` has columns alias,
-    standard_name (see :func:`load_dictionary`).
-    """
+    """(key, standard_name) for every alias found in a post's text; a name may repeat."""
     keyed = _keyed_dictionary(dictionary, boundary, broadcast_rows)
     lowered = posts.where(F.col(text).isNotNull()).select(F.col(key).alias("_key"), F.lower(text).alias("_lower"))
     tokens = F.regexp_extract_all(F.col("_lower"), F.lit(WORD_RUN), 0)
@@ -131,12 +124,22 @@ def match_pairs(
     exploded = lowered.select("_key", "_lower", F.explode(F.array_distinct(tokens)).alias("token"))
     candidates = exploded.join(keyed.table, "token")
     matched = candidates.where(F.col("exact") | F.expr("_lower RLIKE pattern"))
-    return matched.select(F.col("_key").alias(key), "standard_name").distinct()
+    return matched.select(F.col("_key").alias(key), "standard_name")
+
 
+def match_pairs(posts: DataFrame, dictionary: DataFrame, key: str = "id", text: str = "text", **kw) -> DataFrame:
+    """Distinct (key, standard_name) pairs such that an alias of the name matches the post's text.
 
-def tech_stacks(pairs: DataFrame, key: str = "id") -> DataFrame:
-    """Sorted distinct technology names per key, from :func:`match_pairs` output."""
-    return pairs.groupBy(key).agg(F.array_sort(F.collect_set("standard_name")).alias("tech_stack"))
+    Posts without a match give no row.  ``dictionary`` has columns alias,
+    standard_name (see :func:`load_dictionary`); keyword arguments are those
+    of :func:`alias_hits`.
+    """
+    return alias_hits(posts, dictionary, key, text, **kw).distinct()
+
+
+def tech_stacks(hits: DataFrame, key: str = "id") -> DataFrame:
+    """Sorted distinct technology names per key, from :func:`alias_hits` or :func:`match_pairs` rows."""
+    return hits.groupBy(key).agg(F.array_sort(F.collect_set("standard_name")).alias("tech_stack"))
 
 
 def with_tech_stack(
@@ -160,6 +163,11 @@ def with_tech_stack(
     distinct_texts = posts.select(key, text)
     if repeated_keys:
         distinct_texts = distinct_texts.dropDuplicates([key])
-    stacks = tech_stacks(match_pairs(distinct_texts, dictionary, key, text, boundary, broadcast_rows), key)
+    stacks = tech_stacks(alias_hits(distinct_texts, dictionary, key, text, boundary, broadcast_rows), key)
+    return attach_stacks(posts, stacks, key)
+
+
+def attach_stacks(posts: DataFrame, stacks: DataFrame, key: str) -> DataFrame:
+    """Left-joins per-key stacks onto posts; keys without a match get []."""
     joined = posts.join(stacks, key, "left")
     return joined.withColumn("tech_stack", F.coalesce("tech_stack", F.array().cast("array<string>")))

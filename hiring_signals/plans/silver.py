@@ -15,16 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiring_signals.functions import extract
-from hiring_signals.operators.dedup import dedup_id, dedup_text, non_null_text, with_run_date_from_file
-from hiring_signals.operators.dictionary import DEFAULT_BROADCAST_ROWS, with_tech_stack
+from hiring_signals.operators.dedup import content_key, dedup_id, dedup_text, non_null_text, with_run_date_from_file
+from hiring_signals.operators.dictionary import DEFAULT_BROADCAST_ROWS, alias_hits, attach_stacks, tech_stacks
 from hiring_signals.schemas import SILVER_COLUMNS
 from hiring_signals.sources.bronze import for_day
 
 
-def enrich(posts: DataFrame, dictionary: DataFrame, boundary: str = "word", broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich(
+    posts: DataFrame,
+    dictionary: DataFrame,
+    boundary: str = "word",
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    texts: DataFrame | None = None,
+) -> DataFrame:
     """Adds original_id, text_clean and the five extracted fields to deduplicated posts.
 
     ``posts`` needs id, author, text, created_at, run_date and comment_key.
+    ``texts`` (comment_key, text) may name a superset of the posts' texts to
+    match technologies on; by default the posts themselves.
     """
     text = F.col("text")
     role_list = extract.roles(text)
@@ -41,8 +49,10 @@ def enrich(posts: DataFrame, dictionary: DataFrame, boundary: str = "word", broa
         role_list.alias("roles"),
         "run_date",
     ).withColumn("seniority", extract.seniority(F.col("roles")))
-    with_stack = with_tech_stack(enriched, dictionary, key="comment_key", boundary=boundary, broadcast_rows=broadcast_rows)
-    return with_stack.select(*SILVER_COLUMNS)
+    if texts is None:
+        texts = posts.select("comment_key", "text")
+    hits = alias_hits(texts, dictionary, key="comment_key", boundary=boundary, broadcast_rows=broadcast_rows)
+    return attach_stacks(enriched, tech_stacks(hits, "comment_key"), "comment_key").select(*SILVER_COLUMNS)
 
 
 def silver_from(bronze: DataFrame, dictionary: DataFrame, within: tuple[str, ...] = (), **kw) -> DataFrame:
@@ -50,7 +60,11 @@ def silver_from(bronze: DataFrame, dictionary: DataFrame, within: tuple[str, ...
 
     ``within=("run_date",)`` deduplicates each day separately, as daily runs do.
     """
-    return enrich(dedup_text(dedup_id(non_null_text(bronze), within), within), dictionary, **kw)
+    by_id = dedup_id(non_null_text(bronze), within)
+    # Technologies depend on the text alone: matching the per-id rows lets that branch
+    # reuse the id shuffle, and only (comment_key, technology) pairs are shuffled again.
+    texts = by_id.select(content_key().alias("comment_key"), "text")
+    return enrich(dedup_text(by_id, within), dictionary, texts=texts, **kw)
 
 
 def silver_daily(bronze: DataFrame, dictionary: DataFrame, day: str, **kw) -> DataFrame:
