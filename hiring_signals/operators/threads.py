@@ -41,7 +41,7 @@ def latest_thread(
     """The newest hiring thread at as_of (ties: larger numeric objectID); one row or none."""
     return (
         threads_as_of(stories, as_of, account, prefix)
-        .orderBy(F.col("created_at_i").desc(), F.col("objectID").cast("decimal(38,0)").desc(), F.col("objectID").desc())
+        .orderBy(F.col("created_at_i").desc(), F.col("objectID").try_cast("decimal(38,0)").desc_nulls_last(), F.col("objectID").desc())
         .limit(1)
     )
 

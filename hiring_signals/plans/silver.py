@@ -77,7 +77,7 @@ def silver_days(bronze: DataFrame, dictionary: DataFrame, days: list[str], **kw)
     """silver_daily for several days at once, in one plan (each day deduplicated on its own)."""
     prefixes = [f"jobs_{d}" for d in days]
     picked = bronze.where(F.substring("file_name", 1, len("jobs_YYYY-MM-DD")).isin(prefixes))
-    dated = picked.withColumn("run_date", F.to_date(F.substring("file_name", len("jobs_") + 1, 10), "yyyy-MM-dd"))
+    dated = picked.withColumn("run_date", F.try_to_date(F.substring("file_name", len("jobs_") + 1, 10), "yyyy-MM-dd"))
     return silver_from(dated, dictionary, within=("run_date",), **kw)
 
 
