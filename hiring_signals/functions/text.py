@@ -132,6 +132,12 @@ def _clean_html_batch(bodies: pd.Series) -> pd.Series:
     return bodies.map(clean_html, na_action=None)
 
 
+# Declared non-deterministic only so the optimizer keeps the Python step where the
+# plan puts it: after the cheap filters, evaluated once, and never pushed into a
+# filter below them (which would also evaluate it a second time).
+_clean_html_placed = _clean_html_batch.asNondeterministic()
+
+
 def html_to_text(col: Column) -> Column:
     """Plain text of an HTML body (null or empty gives '')."""
-    return _clean_html_batch(col)
+    return _clean_html_placed(col)

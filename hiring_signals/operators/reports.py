@@ -20,9 +20,11 @@ def dense_order_rank(df: DataFrame, order: Sequence[Column], name: str = "rank")
 
     Rows are range-partitioned on the order, numbered inside each partition,
     and offset by the row counts of the partitions before it (a table with
-    one row per partition, broadcast back).
+    one row per partition, broadcast back).  The partitioned rows are
+    checkpointed to the session's checkpoint directory, so numbering and
+    counting read them instead of recomputing the input twice.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -60,7 +62,8 @@ def seniority_distribution(gold: DataFrame, roles: Sequence[str] = ()) -> DataFr
         .groupBy("seniority")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return dense_order_rank(counts, [F.col("count").desc(), F.col("seniority").asc()]).select("seniority", "count", "rank")
+    # One row per seniority label (eight at most), so a single-partition window is bounded.
+    return _small_rank(counts, [F.col("count").desc(), F.col("seniority").asc()]).select("seniority", "count", "rank")
 
 
 def role_options(gold: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def tech_post_counts(silver: DataFrame, roles: Sequence[str] = ("Data Engineer",
 def seniority_post_counts(silver: DataFrame) -> DataFrame:
     """Posts per seniority level (posts without roles are not counted), ranked largest first."""
     counts = silver.where(F.col("seniority").isNotNull()).groupBy("seniority").agg(F.count(F.lit(1)).alias("posts"))
-    return dense_order_rank(counts, [F.col("posts").desc(), F.col("seniority").asc()]).select("seniority", "posts", "rank")
+    return _small_rank(counts, [F.col("posts").desc(), F.col("seniority").asc()]).select("seniority", "posts", "rank")
 
 
 def run_dates(silver: DataFrame) -> DataFrame:
