@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from hiring_signals.functions.times import run_date_from_file
 from hiring_signals.plans.gold import gold_rows
@@ -22,6 +22,18 @@ from hiring_signals.sources import lake
 
 BRONZE_FILE_COLUMNS = ["id", "author", "text", "created_at", "file_name"]
 
+_SEEN_SCHEMA = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("author", StringType()),
+        StructField("text", StringType()),
+        StructField("created_at", TimestampType()),
+        StructField("file_name", StringType()),
+        StructField("batch_id", LongType()),
+        StructField("touched_day", DateType()),
+    ]
+)
+
 
 def touched_days(batch: DataFrame) -> list[str]:
     """Valid run dates named by the micro-batch's file names (a handful of values per batch)."""
@@ -38,12 +50,29 @@ def refresh_batch(
     silver_root: str,
     gold_root: str,
 ) -> list[str]:
-    """Processes one micro-batch; returns the days it refreshed."""
-    batch.select(*BRONZE_FILE_COLUMNS).write.mode("overwrite").parquet(f"{seen_root}/batch_id={batch_id}")
+    """Processes one micro-batch; returns the days it refreshed.
+
+    Seen rows are stored under ``batch_id=<n>/touched_day=<d>``, so each
+    micro-batch reads back only the days it touches (partition pruning), not
+    all history; rows of files without a valid day are kept but never read.
+    """
+    day = run_date_from_file(F.col("file_name"))
+    (
+        batch.select(*BRONZE_FILE_COLUMNS, day.alias("touched_day"))
+        .write.mode("overwrite")
+        .partitionBy("touched_day")
+        .parquet(f"{seen_root}/batch_id={batch_id}")
+    )
     days = touched_days(batch)
     if not days:
         return days
-    seen = spark.read.parquet(seen_root).select(*BRONZE_FILE_COLUMNS)
+    seen = (
+        spark.read.schema(_SEEN_SCHEMA)
+        .option("basePath", seen_root)
+        .parquet(seen_root)
+        .where(F.col("touched_day").isin([F.lit(d).cast("date") for d in days]))
+        .select(*BRONZE_FILE_COLUMNS)
+    )
     # A day's rows only grow as its files arrive, so replacing the days present is enough.
     lake.write_partitions(silver_days(seen, dictionary, days), silver_root)
     day_values = [F.lit(d).cast("date") for d in days]
