@@ -103,7 +103,9 @@ def test_gold_and_reports_match_brute_force(spark, tables):
             want_gold.append((r["id"], rl[i] if i < len(rl) else None, ts[i] if i < len(ts) else None, r["seniority"]))
     gold = gold_rows(silver).cache()
     got_gold = [(r["job_id"], r["role"], r["tech"], r["seniority"]) for r in gold.collect()]
-    key = lambda t: tuple("" if v is None else v for v in t)
+    def key(t):
+        return tuple("" if v is None else v for v in t)
+
     assert sorted(got_gold, key=key) == sorted(want_gold, key=key)
 
     techs = Counter(t for _, _, t, _ in want_gold if t is not None)

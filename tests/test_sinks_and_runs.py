@@ -33,7 +33,9 @@ def _rows(df, cols):
 
 
 def _inputs(spark, tables):
-    read = lambda n: spark.read.parquet(os.path.join(tables, f"{n}.parquet"))
+    def read(name):
+        return spark.read.parquet(os.path.join(tables, f"{name}.parquet"))
+
     return read("stories"), read("comments"), read("checkpoints"), read("bronze_posts"), Dict.load_dictionary(read("tech_aliases"))
 
 
@@ -95,7 +97,9 @@ def test_backfill_and_gold_round_trip(spark, tables, workdir):
     lake.write_partitions(full, gold_root)
     lake.write_partitions(full, gold_root)
     gcols = ["run_date", "job_id", "role", "tech"]
-    key = lambda t: tuple("" if v is None else str(v) for v in t)
+    def key(t):
+        return tuple("" if v is None else str(v) for v in t)
+
     assert sorted(_rows(lake.read_gold(spark, gold_root), gcols), key=key) == sorted(_rows(full, gcols), key=key)
 
 
