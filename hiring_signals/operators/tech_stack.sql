@@ -16,7 +16,8 @@ patterns AS (
 ),
 posts AS (SELECT row_number() OVER () AS rn, id, file_name, text FROM bronze_posts),
 stacks AS (
-    SELECT p.rn, list_sort(list_distinct(list(d.standard_name) FILTER (WHERE d.standard_name IS NOT NULL))) AS tech_stack
+    SELECT p.rn,
+        coalesce(list_sort(list_distinct(list(d.standard_name) FILTER (WHERE d.standard_name IS NOT NULL))), []::VARCHAR[]) AS tech_stack
     FROM (SELECT rn, lower(text) AS low FROM posts) p
     LEFT JOIN patterns d ON contains(p.low, d.alias) AND regexp_matches(p.low, d.pattern)
     GROUP BY p.rn
