@@ -35,7 +35,8 @@ def write_shards(
     a lost task is run again.  An empty input gives an empty result.
 
     ``path`` then holds the columns ``bucket``, ``place`` and ``record``; a shard
-    is a run of whole buckets but for its ends.
+    is a run of whole buckets but for its ends.  Beside it, ``<path>-starts`` holds
+    the number of records before each bucket.
     """
     total = rows.agg(F.sum(F.coalesce(size, F.lit(0)) + ROW_BYTES)).first()[0] or 0
     buckets = max(shards, -(-total // bucket_bytes))
@@ -62,6 +63,9 @@ def write_shards(
             F.sum("n").over(Window.partitionBy()).alias("total"),
         )
     )
+    # Stored, so that Spark knows how small they are and leaves the records where they lie.
+    starts.write.parquet(f"{path.rstrip('/')}-starts")
+    starts = rows.sparkSession.read.parquet(f"{path.rstrip('/')}-starts")
     return (
         written.join(starts, "bucket")
         .withColumn("at", F.col("start") + F.col("place"))
