@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hiring_signals.functions.text import NON_WORD_CHAR, first_line, strip_ws, words
+from hiring_signals.functions.text import NON_WORD_CHAR, WORD_CHAR, first_line, strip_ws, words
 
 EM_DASH = "—"
 
@@ -101,10 +101,7 @@ def work_mode(text: Column, modes=WORK_MODES, default: str = NO_WORK_MODE) -> Co
 
 def _keyword_pattern(keywords: Sequence[str]) -> str:
     alternation = "|".join(sorted(keywords, key=len, reverse=True))
-    return f"(?<!{_WORD})(?:{alternation})(?!{_WORD})"
-
-
-_WORD = r"[\p{L}\p{N}_]"
+    return f"(?<!{WORD_CHAR})(?:{alternation})(?!{WORD_CHAR})"
 
 
 def roles(text: Column, keywords: Sequence[str] = ROLE_KEYWORDS) -> Column:

@@ -7,7 +7,6 @@ set of characters that split a text into words and that stripping removes.
 from __future__ import annotations
 
 import html
-import html.entities
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -61,7 +60,7 @@ class _TextCollector(HTMLParser):
     """Collects text nodes; every tag, comment or declaration ends the current node."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=False)
+        super().__init__(convert_charrefs=True)
         self.nodes: list[str] = []
         self._buffer: list[str] = []
         self._hidden_depth = 0
@@ -88,13 +87,6 @@ class _TextCollector(HTMLParser):
     def handle_data(self, data):
         self._buffer.append(data)
 
-    def handle_entityref(self, name):
-        char = html.entities.html5.get(name + ";")
-        self._buffer.append(char if char is not None else "&" + name)
-
-    def handle_charref(self, name):
-        self._buffer.append(html.unescape("&#" + name + ";"))
-
     def handle_comment(self, data):
         self._flush()
 

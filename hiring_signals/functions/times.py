@@ -82,7 +82,7 @@ def checkpoint_string(ts: Column) -> Column:
 # six digits and an optional 'Z' or +-HH:MM offset.
 _ISO_CHECKPOINT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:T([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.[0-9]{1,6})?(Z|([+-])([0-9]{2}):([0-9]{2}))?)?$"
+    r"(?:T([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.[0-9]{1,6})?(Z|([+-])([0-9]{2}):([0-9]{2}))?)?\z"
 )
 
 

@@ -143,7 +143,11 @@ def normalized_columns(spark, d):
 
 
 def dictionary_load(spark, d):
-    return _dictionary(spark, d)
+    """The dictionary, after writing it and, beside it, the aliases it rejects."""
+    root, aliases = fresh_dir(spark, "dictionary"), table(spark, d, "tech_aliases")
+    Dict.load_dictionary(aliases).write.parquet(f"{root}/aliases")
+    Dict.rejected_aliases(aliases).write.parquet(f"{root}/rejected")
+    return spark.read.parquet(f"{root}/aliases")
 
 
 def company(spark, d):
@@ -245,7 +249,11 @@ def gold_cross_pairs(spark, d):
 
 def gold_build(spark, d, day=None):
     root = fresh_dir(spark, "gold")
-    lake.write_table(gold_rows(_silver(spark, d), day), root)
+    rows = gold_rows(_silver(spark, d), day)
+    if day:
+        lake.write_days(rows, root, [day])
+    else:
+        lake.write_table(rows, root)
     return lake.read_gold(spark, root)
 
 
@@ -261,7 +269,8 @@ def gold_write(spark, d, first_day=DAY):
 
 
 def role_options(spark, d):
-    return R.role_options(_gold(spark, d))
+    # Every role of silver stands in gold, whatever technologies it is paired with.
+    return R.role_options(_silver(spark, d).select(F.explode("roles").alias("role")))
 
 
 def filter_roles(spark, d, roles=DEFAULT_FILTER_ROLES):

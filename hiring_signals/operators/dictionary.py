@@ -9,31 +9,25 @@ a boundary on each side.  Two boundary rules exist:
 * ``"symbol"``: no word character before, and neither a word character nor
   '+' nor '#' after, so 'c++' and 'c#' match ordinary text.
 
-Matching is relational, so the dictionary may be as large as the posts:
-every post is tokenized once into its distinct word runs, the tokens are
-equi-joined with each alias's first word run, and only the surviving
-candidates that are not a bare single word are checked with a regex on the
-text.  The dictionary side is broadcast only when its row count is at most
-``broadcast_rows``; otherwise it is a shuffle join, where adaptive skew
-handling splits hot tokens.
+Matching is relational, so the dictionary may be as large as the posts.  Each
+text is split once into its distinct word runs; these, without the text, are
+joined with the first word run of each alias.  Aliases that are one whole word
+match at once.  The others come back to their post as patterns and are tested
+there, where the text already is.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[\p{L}\p{N}_]"
+from hiring_signals.functions.text import WORD_CHAR
+
+WORD = WORD_CHAR
 WORD_RUN = WORD + "+"
-NOT_WORD = r"[^\p{L}\p{N}_]"
 
 BOUNDARIES = ("word", "symbol")
 
-# Dictionaries up to this many aliases are broadcast to the token join.
-DEFAULT_BROADCAST_ROWS = 200_000
-
 
 def load_dictionary(aliases: DataFrame) -> DataFrame:
     """One row per lower-cased alias that names exactly one canonical technology.
@@ -75,71 +69,62 @@ def _match_pattern(alias: Column, boundary: str) -> Column:
     return F.concat(before, _quote(alias), after)
 
 
-@dataclass(frozen=True)
-class _Keyed:
-    table: DataFrame
-    has_symbol_keys: bool
+# Marks the key of an alias that needs no pattern: its word must stand free.
+FREE = " "
 
 
-def _keyed_dictionary(dictionary: DataFrame, boundary: str, broadcast_rows: int) -> _Keyed:
-    """Aliases keyed by their first word run (or, with none, their first character).
-
-    At most ``broadcast_rows`` + 1 rows are fetched to decide: a dictionary
-    within the limit is broadcast from those rows, a larger one stays
-    distributed and is joined by shuffle.
-    """
+def _keyed_dictionary(dictionary: DataFrame, boundary: str) -> DataFrame:
+    """Aliases keyed by their first word run, or by their first character if they have none."""
     alias = F.col("alias")
     first_run = F.nullif(F.regexp_extract(alias, WORD_RUN, 0), F.lit(""))
-    keyed = dictionary.where(F.length(alias) > 0).select(
-        F.coalesce(first_run, F.substring(alias, 1, 1)).alias("token"),
-        first_run.isNull().alias("symbol_key"),
-        # A single word run needs no regex under the word rule: token equality is exact.
-        (alias.rlike(f"^{WORD_RUN}$") & F.lit(boundary == "word")).alias("exact"),
-        _match_pattern(alias, boundary).alias("pattern"),
+    one_word = alias.rlike(f"^{WORD_RUN}\\z")
+    return dictionary.where(F.length(alias) > 0).select(
+        F.when(one_word, F.concat(alias, F.lit(FREE)))
+        .otherwise(F.coalesce(first_run, F.substring(alias, 1, 1)))
+        .alias("token"),
+        F.when(~one_word, _match_pattern(alias, boundary)).alias("pattern"),
         "standard_name",
     )
-    head = keyed.limit(broadcast_rows + 1).collect()
-    if len(head) <= broadcast_rows:
-        spark = dictionary.sparkSession
-        local = spark.createDataFrame(head, keyed.schema) if head else spark.createDataFrame([], keyed.schema)
-        return _Keyed(F.broadcast(local), any(r["symbol_key"] for r in head))
-    has_symbols = keyed.where("symbol_key").limit(1).count() > 0
-    return _Keyed(keyed, has_symbols)
 
 
-def alias_hits(
-    posts: DataFrame,
-    dictionary: DataFrame,
-    key: str = "id",
-    text: str = "text",
-    boundary: str = "word",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """(key, standard_name) for every alias found in a post's text; a name may repeat."""
-    keyed = _keyed_dictionary(dictionary, boundary, broadcast_rows)
-    lowered = posts.where(F.col(text).isNotNull()).select(F.col(key).alias("_key"), F.lower(text).alias("_lower"))
-    tokens = F.regexp_extract_all(F.col("_lower"), F.lit(WORD_RUN), 0)
-    if keyed.has_symbol_keys:
-        tokens = F.concat(tokens, F.regexp_extract_all(F.col("_lower"), F.lit(NOT_WORD), 0))
-    exploded = lowered.select("_key", "_lower", F.explode(F.array_distinct(tokens)).alias("token"))
-    candidates = exploded.join(keyed.table, "token")
-    matched = candidates.where(F.col("exact") | F.expr("_lower RLIKE pattern"))
-    return matched.select(F.col("_key").alias(key), "standard_name")
-
-
-def match_pairs(posts: DataFrame, dictionary: DataFrame, key: str = "id", text: str = "text", **kw) -> DataFrame:
-    """Distinct (key, standard_name) pairs such that an alias of the name matches the post's text.
+def _tokens(lowered: Column, boundary: str) -> Column:
+    """Distinct keys of a text: its word runs, its free words and its other characters."""
+    free = WORD_RUN if boundary == "word" else WORD_RUN + r"(?![\p{L}\p{N}_+#])"
+    return F.array_distinct(
+        F.concat(
+            F.regexp_extract_all(lowered, F.lit(WORD_RUN), F.lit(0)),
+            F.transform(F.regexp_extract_all(lowered, F.lit(free), F.lit(0)), lambda word: F.concat(word, F.lit(FREE))),
+            F.split(F.regexp_replace(lowered, WORD_RUN, ""), ""),
+        )
+    )
 
-    Posts without a match give no row.  ``dictionary`` has columns alias,
-    standard_name (see :func:`load_dictionary`); keyword arguments are those
-    of :func:`alias_hits`.
+
+def candidates(
+    posts: DataFrame, dictionary: DataFrame, key: str = "id", text: str = "text", boundary: str = "word"
+) -> DataFrame:
+    """What each text may mention, one row per key with any: ``names``, found for certain,
+    and ``checks``, names that hold if their pattern matches the lower-cased text.
     """
-    return alias_hits(posts, dictionary, key, text, **kw).distinct()
+    words = posts.where(F.col(text).isNotNull()).select(key, F.explode(_tokens(F.lower(text), boundary)).alias("token"))
+    check = F.when(F.col("pattern").isNotNull(), F.struct("pattern", "standard_name"))
+    name = F.when(F.col("pattern").isNull(), F.col("standard_name"))
+    return (
+        words.join(_keyed_dictionary(dictionary, boundary), "token")
+        .groupBy(key)
+        .agg(F.collect_set(name).alias("names"), F.collect_set(check).alias("checks"))
+    )
+
 
+def attach_stacks(posts: DataFrame, found: DataFrame, key: str, lowered: Column) -> DataFrame:
+    """Adds ``tech_stack`` to posts from their :func:`candidates`; [] without a match.
 
-def tech_stacks(hits: DataFrame, key: str = "id") -> DataFrame:
-    """Sorted distinct technology names per key, from :func:`alias_hits` or :func:`match_pairs` rows."""
-    return hits.groupBy(key).agg(F.array_sort(F.collect_set("standard_name")).alias("tech_stack"))
+    ``lowered`` is the lower-cased text that the patterns are tested on.
+    """
+    joined = posts.join(found, key, "left")
+    held = F.filter("checks", lambda check: F.rlike(lowered, check["pattern"]))
+    names = F.concat(F.col("names"), F.transform(held, lambda check: check["standard_name"]))
+    stack = F.coalesce(F.array_sort(F.array_distinct(names)), F.array().cast("array<string>"))
+    return joined.withColumn("tech_stack", stack).drop("names", "checks")
 
 
 def with_tech_stack(
@@ -148,26 +133,28 @@ def with_tech_stack(
     key: str,
     text: str = "text",
     boundary: str = "word",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     repeated_keys: bool = False,
 ) -> DataFrame:
     """Adds ``tech_stack`` (sorted, distinct, [] when nothing matches) to every post row.
 
-    ``key`` must identify the text (a post id, or a fingerprint of the text);
-    rows sharing a key share one match computation.  When ``posts`` is already
-    partitioned by ``key`` the aggregation and the join back reuse that
-    partitioning and shuffle only the small match pairs.  With
-    ``repeated_keys`` each text is matched once however often it repeats
-    (the duplicate removal combines map-side, so a hot text costs little).
+    ``key`` must identify the text (a post id, or a fingerprint of the text).  When
+    ``posts`` is already partitioned by ``key``, the join back reuses that
+    partitioning.  With ``repeated_keys`` each text is split once however often it
+    repeats (the duplicate removal combines map-side, so a hot text costs little).
     """
     distinct_texts = posts.select(key, text)
     if repeated_keys:
         distinct_texts = distinct_texts.dropDuplicates([key])
-    stacks = tech_stacks(alias_hits(distinct_texts, dictionary, key, text, boundary, broadcast_rows), key)
-    return attach_stacks(posts, stacks, key)
+    return attach_stacks(posts, candidates(distinct_texts, dictionary, key, text, boundary), key, F.lower(text))
 
 
-def attach_stacks(posts: DataFrame, stacks: DataFrame, key: str) -> DataFrame:
-    """Left-joins per-key stacks onto posts; keys without a match get []."""
-    joined = posts.join(stacks, key, "left")
-    return joined.withColumn("tech_stack", F.coalesce("tech_stack", F.array().cast("array<string>")))
+def match_pairs(
+    posts: DataFrame, dictionary: DataFrame, key: str = "id", text: str = "text", boundary: str = "word"
+) -> DataFrame:
+    """Distinct (key, standard_name) pairs such that an alias of the name matches the post's text.
+
+    Posts without a match give no row.  ``dictionary`` has columns alias,
+    standard_name (see :func:`load_dictionary`).
+    """
+    stacked = with_tech_stack(posts.select(key, text), dictionary, key, text, boundary)
+    return stacked.select(key, F.explode("tech_stack").alias("standard_name")).distinct()

@@ -8,6 +8,7 @@ storage first and parsed afterwards, since a retried task asks again.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -84,6 +85,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+UNPAIRED = re.compile("[\ud800-\udfff]")
+
 _PARSED_SCHEMA = (
     "reply_id bigint, post_id string, reply string, error string, ok boolean, roles array<string>, "
     "tech_stack array<string>, location string, company string, roles_category array<string>, parse_error string"
@@ -92,12 +95,17 @@ _PARSED_SCHEMA = (
 
 def _string_list(value):
     if isinstance(value, list) and all(isinstance(v, str) for v in value):
-        return value
+        return [_string(v) for v in value]
     return None
 
 
 def _string(value):
-    return value if isinstance(value, str) else None
+    """A string with unpaired surrogates, which no stored text can hold, as U+FFFD."""
+    return UNPAIRED.sub("\ufffd", value) if isinstance(value, str) else None
+
+
+def _no_constant(name):
+    raise ValueError(f"{name} is not JSON")
 
 
 def reply_payload(reply: str) -> str:
@@ -106,10 +114,8 @@ def reply_payload(reply: str) -> str:
     if text.startswith("```"):
         newline = text.find("\n")
         text = "" if newline < 0 else text[newline + 1 :]
-        body = text.rstrip()
-        if body.endswith("```"):
-            body = body[:-3]
-        return body.strip()
+        *lines, last = text.rstrip().split("\n")
+        return "\n".join(lines if last.strip() == "```" else [*lines, last]).strip()
     brace = text.find("{")
     return text[brace:] if brace > 0 else text
 
@@ -121,8 +127,8 @@ def _parse_one(reply):
     if not payload:
         return None, "empty reply"
     try:
-        obj = json.loads(payload)
-    except ValueError as err:
+        obj = json.loads(payload, parse_constant=_no_constant)
+    except (ValueError, RecursionError) as err:
         return None, f"invalid JSON: {err}"
     if not isinstance(obj, dict):
         return None, "reply is not a JSON object"

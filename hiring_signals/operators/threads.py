@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiring_signals.functions.text import word_count
 from hiring_signals.functions.times import (
     checkpoint_epoch,
     epoch_seconds_of,
@@ -102,31 +98,15 @@ def checkpoint_lookup(
     )
 
 
-def visible_comments(comments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Comments fetched at or before as_of, keeping each objectID's latest fetched version.
-
-    Ties on fetched_at go to the greatest text, then the greatest comment_text (nulls lowest).
-    """
-    w = Window.partitionBy("objectID").orderBy(
-        F.col("fetched_at").desc(), F.col("text").desc_nulls_last(), F.col("comment_text").desc_nulls_last()
-    )
-    return (
-        comments.where(F.col("fetched_at") <= timestamp_literal(as_of))
-        .withColumn("_rn", F.row_number().over(w))
-        .where("_rn = 1")
-        .drop("_rn")
-    )
-
-
 def thread_comments(comments: DataFrame, thread_ids: DataFrame) -> DataFrame:
     """Comments whose story_id, as a decimal string, is one of the thread ids (column thread_id)."""
-    chosen = F.broadcast(thread_ids.select(F.col("thread_id").cast("string").alias("_tid")).distinct())
+    chosen = thread_ids.select(F.col("thread_id").cast("string").alias("_tid")).distinct()
     return comments.join(chosen, F.col("story_id").cast("string") == F.col("_tid"), "left_semi")
 
 
 def since_checkpoint(comments: DataFrame, lookup: DataFrame) -> DataFrame:
     """Comments strictly newer than their thread's ``since`` (lookup: thread_id, since)."""
-    marks = F.broadcast(lookup.select(F.col("thread_id").alias("_tid"), F.col("since").alias("_since")))
+    marks = lookup.select(F.col("thread_id").alias("_tid"), F.col("since").alias("_since"))
     joined = comments.join(marks, F.col("story_id").cast("string") == F.col("_tid"), "inner")
     return joined.where(F.col("created_at_i") > F.col("_since")).drop("_tid", "_since")
 
@@ -146,11 +126,6 @@ def with_body(comments: DataFrame) -> DataFrame:
     return comments.withColumn("body", comment_body()).where(F.col("body").isNotNull())
 
 
-def longer_than(df: DataFrame, text: str, n: int = MIN_WORDS) -> DataFrame:
-    """Rows whose text has strictly more than n white-space separated words."""
-    return df.where(word_count(F.col(text)) > n)
-
-
 def as_bronze(df: DataFrame, text: str = "clean") -> DataFrame:
     """Shapes hits as bronze records: id, author, text, created_at."""
     return df.select(
@@ -161,8 +136,4 @@ def as_bronze(df: DataFrame, text: str = "clean") -> DataFrame:
     )
 
 
-def thread_id_set(ids: Iterable[str]) -> list[str]:
-    return [str(i) for i in ids]
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"dt", "Iterable"}]
+__all__ = [name for name in dir() if not name.startswith("_")]

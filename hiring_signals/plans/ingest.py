@@ -20,6 +20,7 @@ from hiring_signals.functions.text import html_to_text, word_count
 from hiring_signals.functions.times import checkpoint_string, timestamp_literal, to_utc_datetime
 from hiring_signals.operators import threads as T
 from hiring_signals.sources import bronze as B
+from hiring_signals.sources.storage import fresh_dir
 
 DEFAULT_AS_OF = T.DEFAULT_AS_OF
 
@@ -29,12 +30,15 @@ def scoped_versions(comments: DataFrame, thread_ids: DataFrame, as_of) -> DataFr
 
     Versions of one comment may disagree on thread, parent or time, so the
     latest version is chosen among all of them; restricting to comments that
-    touch the threads first keeps that choice off the rest of the history
-    (a semi-join that adaptive execution broadcasts when the id set is small).
+    touch the threads first keeps that choice off the rest of the history.  The
+    ids are stored first: Spark then knows how few they are and does not shuffle
+    the text of every comment to find them.
     """
+    spark = comments.sparkSession
     visible = comments.where(F.col("fetched_at") <= timestamp_literal(as_of))
-    touching = T.thread_comments(visible, thread_ids).select("objectID").distinct()
-    return visible.join(touching, "objectID", "left_semi")
+    path = fresh_dir(spark, "touching-ids")
+    T.thread_comments(visible, thread_ids).select("objectID").distinct().write.parquet(path)
+    return visible.join(spark.read.schema("objectID string").parquet(path), "objectID", "left_semi")
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -50,12 +54,16 @@ def new_posts(comments: DataFrame, lookup: DataFrame, as_of, min_words: int = T.
 
     ``lookup`` holds the run's threads with their ``since`` epoch.  Cheap
     filters run before the HTML cleaning, which is the only Python step.
+    Comments from :func:`staged_comments` have been scoped and cleaned already.
     """
     threads = lookup.select("thread_id")
-    latest = latest_versions(scoped_versions(comments, threads, as_of))
+    if "clean" in comments.columns:
+        latest = latest_versions(comments.where(F.col("fetched_at") <= timestamp_literal(as_of)))
+    else:
+        latest = latest_versions(scoped_versions(comments, threads, as_of))
     fresh = T.since_checkpoint(T.thread_comments(latest, threads), lookup)
     kept = T.with_body(T.top_level_comments(fresh))
-    cleaned = kept.withColumn("clean", html_to_text(F.col("body")))
+    cleaned = kept if "clean" in kept.columns else kept.withColumn("clean", html_to_text(F.col("body")))
     long_enough = cleaned.where(word_count(F.col("clean")) > min_words)
     return long_enough.select(
         F.col("story_id").cast("string").alias("thread_id"),
@@ -66,6 +74,14 @@ def new_posts(comments: DataFrame, lookup: DataFrame, as_of, min_words: int = T.
     )
 
 
+def staged_comments(comments: DataFrame, thread_ids: DataFrame, as_of) -> DataFrame:
+    """All versions of the comments that touch the threads, cleaned once and stored for many runs."""
+    path = fresh_dir(comments.sparkSession, "staged-comments")
+    scoped = scoped_versions(comments, thread_ids, as_of)
+    scoped.withColumn("clean", html_to_text(T.comment_body())).write.parquet(path)
+    return comments.sparkSession.read.parquet(path)
+
+
 def advance(lookup: DataFrame, landed: DataFrame) -> DataFrame:
     """Next checkpoint per thread: newest landed created_at, or the current value when nothing landed."""
     newest = landed.groupBy("thread_id").agg(F.max("created_at").alias("_newest"))
@@ -148,13 +164,18 @@ def replay(
     """Runs the daily ingest for every day in [first_day, last_day] in order; returns all landed rows with run_date.
 
     Each run starts from the checkpoints saved by the earlier runs; the stored
-    history is used only up to the first run's time.
+    history is used only up to the first run's time.  The comments are scanned and
+    cleaned once for all days; each run chooses its versions from the stored part.
     """
     start = dt.date.fromisoformat(first_day)
     end = dt.date.fromisoformat(last_day)
     first_as_of = to_utc_datetime(f"{first_day}T{clock}")
     history = checkpoints.where(F.col("saved_at") <= timestamp_literal(first_as_of)).select("thread_id", "checkpoint", "saved_at")
     history.write.mode("overwrite").parquet(checkpoint_root)
+    last_as_of = to_utc_datetime(f"{last_day}T{clock}")
+    first = T.latest_thread(stories, first_as_of).select("created_at_i").first()
+    threads = T.threads_as_of(stories, last_as_of).where(F.col("created_at_i") >= (first[0] if first else 0))
+    comments = staged_comments(comments, threads.select(F.col("objectID").alias("thread_id")), last_as_of)
     runs = []
     day = start
     while day <= end:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hiring_signals.functions import extract
 from hiring_signals.operators.dedup import content_key, dedup_id, dedup_text, non_null_text, with_run_date_from_file
-from hiring_signals.operators.dictionary import DEFAULT_BROADCAST_ROWS, alias_hits, attach_stacks, tech_stacks
+from hiring_signals.operators.dictionary import attach_stacks, candidates
 from hiring_signals.schemas import SILVER_COLUMNS
 from hiring_signals.sources.bronze import for_day
 
@@ -25,7 +25,6 @@ def enrich(
     posts: DataFrame,
     dictionary: DataFrame,
     boundary: str = "word",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     texts: DataFrame | None = None,
 ) -> DataFrame:
     """Adds original_id, text_clean and the five extracted fields to deduplicated posts.
@@ -51,8 +50,8 @@ def enrich(
     ).withColumn("seniority", extract.seniority(F.col("roles")))
     if texts is None:
         texts = posts.select("comment_key", "text")
-    hits = alias_hits(texts, dictionary, key="comment_key", boundary=boundary, broadcast_rows=broadcast_rows)
-    return attach_stacks(enriched, tech_stacks(hits, "comment_key"), "comment_key").select(*SILVER_COLUMNS)
+    found = candidates(texts, dictionary, key="comment_key", boundary=boundary)
+    return attach_stacks(enriched, found, "comment_key", F.col("text_clean")).select(*SILVER_COLUMNS)
 
 
 def silver_from(bronze: DataFrame, dictionary: DataFrame, within: tuple[str, ...] = (), **kw) -> DataFrame:
@@ -62,7 +61,7 @@ def silver_from(bronze: DataFrame, dictionary: DataFrame, within: tuple[str, ...
     """
     by_id = dedup_id(non_null_text(bronze), within)
     # Technologies depend on the text alone: matching the per-id rows lets that branch
-    # reuse the id shuffle, and only (comment_key, technology) pairs are shuffled again.
+    # reuse the id shuffle, and only the words and what they may mean are shuffled again.
     texts = by_id.select(content_key().alias("comment_key"), "text")
     return enrich(dedup_text(by_id, within), dictionary, texts=texts, **kw)
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -118,12 +117,3 @@ MODEL_REPLY = StructType(
         StructField("roles_category", ArrayType(S)),
     ]
 )
-
-DICTIONARY = StructType(
-    [
-        StructField("name_stack", S),
-        StructField("standard_name", S),
-        StructField("category", S),
-        StructField("is_verified", BooleanType()),
-    ]
-)

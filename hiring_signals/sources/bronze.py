@@ -26,17 +26,20 @@ _PARTITIONED = StructType(
 
 
 def write_batch(rows: DataFrame, root: str, as_of) -> tuple[str, str]:
-    """Appends rows (id, author, text, created_at, optional thread_id) as one batch; returns (run_date, batch label).
+    """Lands rows (id, author, text, created_at, optional thread_id) as one batch; returns (run_date, batch label).
 
-    The write goes through Spark's commit protocol, so a failure raises and
-    leaves no partial batch; an empty input writes no batch folder.
+    Other batches stay as they are.  A run repeated for the same ``as_of`` replaces
+    its own batch, so posts never land twice.  The write goes through Spark's commit
+    protocol, so a failure raises and leaves no partial batch; an empty input writes
+    no batch folder.
     """
     moment = to_utc_datetime(as_of)
     run_date, label = moment.strftime("%Y-%m-%d"), moment.strftime("%Y-%m-%d-%H-%M-%S")
     cols = BRONZE_COLUMNS + (["thread_id"] if "thread_id" in rows.columns else [])
     labelled = rows.select(*cols).withColumns({"run_date": F.lit(run_date).cast("date"), "batch": F.lit(label)})
     (
-        labelled.write.mode("append")
+        labelled.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("compression", "gzip")
         .partitionBy("run_date", "batch")
@@ -51,6 +54,7 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
         spark.read.schema(_PARTITIONED)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("basePath", root)
+        .option("mode", "FAILFAST")
         .json(root)
     )
     return df.withColumn("file_name", F.concat(F.lit("jobs_"), F.col("batch"), F.lit(".json")))
@@ -66,6 +70,8 @@ def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.read.schema(BRONZE)
         .option("multiLine", True)
+        .option("timeZone", "UTC")
+        .option("mode", "FAILFAST")
         .option("pathGlobFilter", "jobs_*.json")
         .json(folder)
         .select(*BRONZE_COLUMNS, F.col("_metadata.file_name").alias("file_name"))

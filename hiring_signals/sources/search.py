@@ -24,7 +24,9 @@ HIT_FIELDS = HIT.fieldNames()
 
 def response_hits(pages: DataFrame) -> DataFrame:
     """One row per hit of each valid page: page_id, position, thread_id and the hit's fields."""
-    well_formed = F.json_object_keys(F.col("body")).isNotNull()
+    # The reader ignores text behind a JSON object; as a list item such a body is malformed or several items.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    well_formed = F.json_object_keys(F.col("body")).isNotNull() & alone
     parsed = pages.where((F.col("status") == 200) & well_formed).select(
         "page_id", "thread_id", F.from_json("body", SEARCH_RESPONSE).alias("r")
     )
@@ -73,9 +75,9 @@ class FetchError(RuntimeError):
     """A page request failed; the run must not advance its checkpoint."""
 
 
-def _pages_of(transport: Transport, thread_id: str, since: int, hits_per_page: int, max_pages: int) -> Iterator[tuple]:
+def _pages_of(transport: Transport, thread_id: str, since: int, hits_per_page: int) -> Iterator[tuple]:
     page = 0
-    while page < max_pages:
+    while True:
         status, body = transport(thread_id, since, page, hits_per_page)
         if status != 200 or body is None:
             raise FetchError(f"thread {thread_id} page {page}: status {status}")
@@ -88,14 +90,12 @@ def _pages_of(transport: Transport, thread_id: str, since: int, hits_per_page: i
         if not hits or page >= int(payload.get("nbPages") or 0) - 1:
             return
         page += 1
-    raise FetchError(f"thread {thread_id}: more than {max_pages} pages")
 
 
 def paged_fetch(
     requests: DataFrame,
     transport_factory: Callable[[], Transport],
     hits_per_page: int = 1000,
-    max_pages: int = 10_000,
     parallelism: int | None = None,
 ) -> DataFrame:
     """Fetches every page of every requested thread; one row per page (thread_id, page, status, body).
@@ -113,9 +113,8 @@ def paged_fetch(
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         for batch in batches:
-            rows = []
             for thread_id, since in zip(batch["thread_id"], batch["since"]):
-                rows.extend(_pages_of(transport, thread_id, int(since), hits_per_page, max_pages))
-            yield pd.DataFrame(rows, columns=["thread_id", "page", "status", "body"])
+                for page in _pages_of(transport, thread_id, int(since), hits_per_page):
+                    yield pd.DataFrame([page], columns=["thread_id", "page", "status", "body"])
 
     return reqs.mapInPandas(fetch, FETCH_SCHEMA)

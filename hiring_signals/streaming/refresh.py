@@ -88,7 +88,6 @@ def start_refresh(
     work_root: str,
     silver_root: str,
     gold_root: str,
-    max_files_per_trigger: int | None = None,
 ):
     """Runs the refresh over every file available now, then stops; returns the finished query.
 

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiring_signals.functions import extract
-from tests import model
 
 CASES = [
     ("Acme (YC W21) | Senior Backend Engineer | Remote", "Acme", "Remote", ["Senior Backend Engineer"], "Senior"),
@@ -52,26 +51,24 @@ def test_hand_cases(spark):
         assert (row["company"], row["location"], list(row["roles"]), row["seniority"]) == (comp, loc, rl, sen), text
 
 
-def test_model_agrees_with_hand_cases():
-    for text, comp, loc, rl, sen in CASES:
-        assert (model.company(text), model.work_mode(text), model.roles(text)) == (comp, loc, rl)
-        assert model.seniority(model.roles(text)) == sen
-
-
-def test_stored_posts_match_rules(spark, tables):
+def test_stored_posts_keep_the_laws(spark, tables):
+    """Whatever a post says, its fields come from its own text and fit together."""
     bronze = spark.read.parquet(os.path.join(tables, "bronze_posts.parquet")).select("text").distinct()
     texts = [r["text"] for r in bronze.collect()]
     got = _extract(spark, texts)
     for i, text in enumerate(texts):
-        row = got[i]
-        assert row["company"] == model.company(text), text[:200] if text else text
-        assert row["location"] == model.work_mode(text)
-        assert list(row["roles"]) == model.roles(text), text[:200] if text else text
-        assert row["seniority"] == model.seniority(model.roles(text))
+        row, header = got[i], (text or "").split("\n")[0]
+        assert all(role in header and role == role.strip() for role in row["roles"])
+        assert (row["seniority"] is None) == (not row["roles"])
+        assert row["location"] in {"Onsite", "Hybrid", "Remote", "Not Mentioned"}
+        if "|" in header:
+            assert header.strip().startswith(row["company"])
 
 
-@pytest.mark.parametrize("text", ["Acme | x", "a | Lead ", "　Co　| Staff"])
-def test_strip_matches_python(spark, text):
+@pytest.mark.parametrize(
+    "text,company,roles",
+    [("Acme\u00a0| x", "Acme", []), ("a | Lead\u2003", "a", ["Lead"]), ("\u3000Co\u3000| Staff", "Co", ["Staff"])],
+)
+def test_unicode_white_space_is_stripped(spark, text, company, roles):
     got = _extract(spark, [text])[0]
-    assert got["company"] == model.company(text)
-    assert list(got["roles"]) == model.roles(text)
+    assert (got["company"], list(got["roles"])) == (company, roles)

@@ -15,6 +15,8 @@ CASES = [
     ("a <i>b</i> c", "a\nb\nc"),
     ("<pre><code>x = 1\n  y = 2</code></pre>", "x = 1\ny = 2"),
     ("&#x2F;jobs&#x2F; &quot;q&quot;", '/jobs/ "q"'),
+    ("join our R&D", "join our R&D"),
+    ("x &foo; y", "x &foo; y"),
     ("", ""),
     (None, ""),
 ]

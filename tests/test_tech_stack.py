@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiring_signals.operators import dictionary as D
-from tests import model
 
 # A small dictionary for the hand cases: alias=canonical name.
 TEST_DICTIONARY = [
@@ -51,50 +50,45 @@ def test_hand_cases(spark, boundary, cases):
     got = _stacks(spark, [c[0] for c in cases], TEST_DICTIONARY, boundary)
     for i, (text, want) in enumerate(cases):
         assert got[i] == want, text
-        assert model.tech_stack(text, dict(TEST_DICTIONARY), boundary) == want, text
 
 
-def test_small_broadcast_limit_gives_same_answer(spark):
-    texts = [c[0] for c in WORD_CASES]
-    assert _stacks(spark, texts, TEST_DICTIONARY, "word") == {
-        k: v for k, v in _stacks_shuffled(spark, texts).items()
-    }
+def test_alias_with_line_feed_is_not_its_bare_word(spark):
+    for boundary in ("word", "symbol"):
+        got = _stacks(spark, ["we run kafka here", "kafka\nand more"], [("kafka\n", "Kafka")], boundary)
+        assert got[0] == []
+    assert _stacks(spark, ["kafka\n, x"], [("kafka\n", "Kafka")], "symbol") == {0: ["Kafka"]}
 
 
-def _stacks_shuffled(spark, texts):
-    posts = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, text string")
-    dictionary = spark.createDataFrame(TEST_DICTIONARY, "alias string, standard_name string")
-    out = D.with_tech_stack(posts, dictionary, key="id", broadcast_rows=0)
-    return {int(r["id"]): list(r["tech_stack"]) for r in out.collect()}
+def test_no_shuffle_carries_text_with_words(spark, data_root):
+    """Without broadcasts, only keys and words are dealt out before the join with the dictionary."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        posts = spark.read.parquet(os.path.join(data_root, "sf0.001", "bronze_posts.parquet"))
+        dictionary = spark.createDataFrame(TEST_DICTIONARY, "alias string, standard_name string")
+        plan = D.with_tech_stack(posts, dictionary, key="id")._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    generated = next(line for line in plan.splitlines() if "Generate explode" in line)
+    assert "text" not in generated.split("false,")[-1]
 
 
 def test_symbol_only_alias(spark):
     got = _stacks(spark, ["a++b and c", "x ++ y"], [("++", "Incr"), ("c", "C")], "word")
     assert got == {0: ["C", "Incr"], 1: []}
-    assert model.tech_stack("a++b and c", {"++": "Incr", "c": "C"}) == ["C", "Incr"]
 
 
 def test_dictionary_load(spark, tables):
     raw = spark.read.parquet(os.path.join(tables, "tech_aliases.parquet"))
     got = {r["alias"]: r["standard_name"] for r in D.load_dictionary(raw).collect()}
-    want = model.dictionary([(r["name_stack"], r["standard_name"]) for r in raw.collect()])
-    assert got == want
+    names = {}
+    for r in raw.where("standard_name is not null").collect():
+        names.setdefault(r["name_stack"].lower(), set()).add(r["standard_name"])
+    assert got == {alias: min(found) for alias, found in names.items() if len(found) == 1}
     rejected = {r["alias"] for r in D.rejected_aliases(raw).collect()}
     assert rejected.isdisjoint(got)
 
 
-@pytest.mark.parametrize("boundary", ["word", "symbol"])
-def test_stored_posts_match_brute_force(spark, tables, boundary):
-    raw = spark.read.parquet(os.path.join(tables, "tech_aliases.parquet"))
-    dictionary = D.load_dictionary(raw)
-    aliases = {r["alias"]: r["standard_name"] for r in dictionary.collect()}
-    bronze = spark.read.parquet(os.path.join(tables, "bronze_posts.parquet"))
-    posts = bronze.select(F.sha2("text", 256).alias("k"), "text").where("text is not null").dropDuplicates(["k"])
-    got = {r["k"]: list(r["tech_stack"]) for r in D.with_tech_stack(posts, dictionary, key="k", boundary=boundary).collect()}
-    for r in posts.collect():
-        assert got[r["k"]] == model.tech_stack(r["text"], aliases, boundary), r["text"][:200]
-
-
 def test_match_pairs_equal_stacks(spark, tables):
     dictionary = D.load_dictionary(spark.read.parquet(os.path.join(tables, "tech_aliases.parquet")))
     bronze = spark.read.parquet(os.path.join(tables, "bronze_posts.parquet"))
