@@ -25,6 +25,7 @@ from hiring_signals.operators import dictionary as Dict
 from hiring_signals.operators import gold as G
 from hiring_signals.operators import reports as R
 from hiring_signals.operators import threads as T
+from hiring_signals.operators import trends as Trends
 from hiring_signals.operators.replies import parse_replies
 from hiring_signals.plans import ingest as I
 from hiring_signals.plans import silver as S
@@ -428,3 +429,41 @@ def incremental_replay(spark, d, first_day="2025-03-02", last_day="2025-03-31"):
 
 def llm_reply_parse(spark, d):
     return parse_replies(table(spark, d, "model_replies"))
+
+
+# --- pay and trends ----------------------------------------------------------------
+
+
+def post_pay(spark, d):
+    return Trends.post_pay(_silver(spark, d))
+
+
+def pay_by_seniority(spark, d):
+    return Trends.pay_by_seniority(_silver(spark, d))
+
+
+def tech_pairs(spark, d):
+    return Trends.tech_pairs(_silver(spark, d))
+
+
+def _monthly_posts(spark, d):
+    """Stored, as the trends read the cleaned posts more than once."""
+    path = fresh_dir(spark, "monthly-posts")
+    Trends.monthly_posts(table(spark, d, "stories"), table(spark, d, "comments")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def tech_trend_by_month(spark, d):
+    return Trends.tech_trend_by_month(_monthly_posts(spark, d), _dictionary(spark, d))
+
+
+def hiring_trend_by_month(spark, d):
+    return Trends.hiring_trend_by_month(_monthly_posts(spark, d))
+
+
+def market_dashboard(spark, d, roles=()):
+    """Bars and slices of the dashboard's charts, all read from one stored gold table."""
+    gold = gold_build(spark, d)
+    techs = R.top_technologies(gold, roles).select(F.lit("technology").alias("panel"), F.col("tech").alias("label"), "count", "rank")
+    levels = R.seniority_distribution(gold, roles).select(F.lit("seniority").alias("panel"), F.col("seniority").alias("label"), "count", "rank")
+    return techs.unionByName(levels)
