@@ -65,7 +65,7 @@ def layout(texts: list[str], draw: random.Random) -> str:
     def words(least: int, most: int) -> str:
         text = draw.choice(texts).split()
         start = draw.randrange(max(1, len(text) - least))
-        return escape(" ".join(text[start : start + draw.randint(least, most)]))
+        return escape(" ".join(text[start : start + draw.randint(least, most)])) + draw.choice([".", ""])
 
     def part(kind: str) -> str:
         place = draw.choice(PLACES[kind].split("|"))
