@@ -20,9 +20,12 @@ def without(rows: DataFrame, names: Iterable[str]) -> list[str]:
     return [name for name in rows.columns if name.lower() not in taken]
 
 
-def slices(batch: pa.RecordBatch, column: str, slice_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Consecutive row ranges of a batch, each with about ``slice_bytes`` of text or one row."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+def slices(batch: pa.RecordBatch, column: str, slice_bytes: int, row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+    """Consecutive row ranges of a batch, each with about ``slice_bytes`` of text or one row.
+
+    ``row_bytes`` counts for each row besides its text.
+    """
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False) + row_bytes
     part = np.cumsum(sizes, dtype=np.int64) // slice_bytes
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
     for start, end in zip(cuts, cuts[1:]):
@@ -36,6 +39,7 @@ def add_columns(
     added: StructType,
     start: Callable[[], Callable[[list], Iterable]],
     slice_bytes: int = SLICE_BYTES,
+    row_bytes: int = 0,
 ) -> DataFrame:
     """Append the columns ``added``, computed from one text (or binary) column.
 
@@ -50,7 +54,7 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for part in slices(batch, column, slice_bytes):
+            for part in slices(batch, column, slice_bytes, row_bytes):
                 values = work(part.column(column).to_pylist())
                 arrays = [part.column(name) for name in kept]
                 arrays += [pa.array(value, kind) for value, kind in zip(values, types)]

@@ -30,6 +30,7 @@ SIMILARITY = 0.8
 # At the least similarity, 32 bands of 6 coordinates miss 6 pairs in 100,000.
 BANDS, BAND_ROWS = 32, 6
 SLICE_BYTES = 1 << 19
+TEXT_BYTES = 1000  # counted for each text besides its own, as short ones need as many darts
 
 BASE = np.uint64(0x5851F42D4C957F2D)
 UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -171,7 +172,7 @@ def near_duplicates(
     kept = without(rows, ["class_id", "kept", "_row", "_digest"])
     narrow = rows.select(F.monotonically_increasing_id().alias("_row"), F.col(order).alias("id"), F.col(text).cast("binary").alias("text"))
     start = lambda: lambda texts: sign(texts, weighted)
-    signed = add_columns(narrow, "text", SIGNED, start, SLICE_BYTES).drop("text")
+    signed = add_columns(narrow, "text", SIGNED, start, SLICE_BYTES, TEXT_BYTES).drop("text")
     signed.write.parquet(f"{root}/signed")
     signed = spark.read.parquet(f"{root}/signed")
 
