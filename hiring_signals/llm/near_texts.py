@@ -37,6 +37,9 @@ UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 # Chance of at least 1, 2, ... darts in a region of one dart on average (Poisson).
 DARTS = [0.6321205588, 0.2642411177, 0.0803013971, 0.0189881569, 0.0036598468, 0.0005941848, 8.32411e-5, 1.02492e-5]
 
+PARTNERS = 4  # of each bucket in later rounds, when most links are known
+
+SHINGLES = StructType([StructField("shingles", BinaryType())])
 SIGNED = StructType([StructField("digest", BinaryType()), StructField("bands", ArrayType(LongType()))])
 
 
@@ -145,10 +148,18 @@ def digest(plain: bytes) -> bytes | None:
     return blake2b(plain, digest_size=16).digest() if plain else None
 
 
+def shingle_sets(texts: list[bytes | None]) -> list[bytes]:
+    """The distinct shingles of each text, as sorted 32-bit hashes."""
+    owners, elements = shingles([b" ".join(words_of(text)) for text in texts])
+    parts = np.split(elements.astype(np.uint32), np.searchsorted(owners, np.arange(1, len(texts))))
+    return [np.unique(part).tobytes() for part in parts]
+
+
 def similarity(a: bytes, b: bytes) -> float:
-    """Jaccard similarity of the shingle sets of two texts."""
-    first, second = (set(shingles([b" ".join(words_of(text))])[1].tolist()) for text in (a, b))
-    return len(first & second) / max(1, len(first | second))
+    """Jaccard similarity of two shingle sets."""
+    first, second = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
+    shared = len(np.intersect1d(first, second, assume_unique=True))
+    return shared / max(1, len(first) + len(second) - shared)
 
 
 def near_duplicates(
@@ -163,9 +174,9 @@ def near_duplicates(
     with a null ``order`` have no say in ``class_id`` and are kept only where no other is.
 
     Copies are reduced to one entry before anything is compared.  In each band's
-    bucket the members are compared with one of them, exactly, and not with each
-    other; rounds with other partners follow while buckets hold several groups and
-    a round still finds a link.  The work thus grows with the number of members.
+    bucket the members are compared with one of them, by their whole shingle sets, and
+    not with each other; rounds with a few other partners follow while buckets hold
+    several groups and a round still finds a link.  The work thus grows with the number of members.
     """
     spark = rows.sparkSession
     root = fresh_dir(spark, "near-texts")
@@ -187,8 +198,10 @@ def near_duplicates(
     buckets = spark.read.parquet(f"{root}/buckets")
 
     texts = rows.select(F.monotonically_increasing_id().alias("at"), F.col(text).cast("binary").alias("text"))
-    texts.join(buckets.select("at", "digest").distinct(), "at").select("digest", "text").write.parquet(f"{root}/texts")
-    texts = spark.read.parquet(f"{root}/texts")
+    texts = texts.join(buckets.select("at", "digest").distinct(), "at").select("digest", "text")
+    sets = add_columns(texts, "text", SHINGLES, lambda: lambda texts: [shingle_sets(texts)], SLICE_BYTES)
+    sets.drop("text").write.parquet(f"{root}/shingles")
+    sets = spark.read.parquet(f"{root}/shingles")
 
     @F.arrow_udf("double")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -197,8 +210,9 @@ def near_duplicates(
     links, round_number, open_buckets = None, 0, buckets.withColumn("component", F.col("digest"))
     while True:
         # A partner holds for several bands, so that a large group meets few of them.
-        rank = F.xxhash64("digest", F.col("band") % 3, F.lit(round_number))
-        chosen = open_buckets.groupBy("band", "hash").agg(F.min(F.struct(rank.alias("rank"), "digest", "component")).alias("chosen"))
+        ranks = [F.xxhash64("digest", F.col("band") % 3, F.lit(round_number), F.lit(i)) for i in range(PARTNERS if round_number else 1)]
+        first = [F.min(F.struct(rank.alias("rank"), "digest", "component")) for rank in ranks]
+        chosen = open_buckets.groupBy("band", "hash").agg(F.array(*first).alias("chosen")).withColumn("chosen", F.explode("chosen"))
         pairs = (
             open_buckets.join(chosen, ["band", "hash"])
             .where("component != chosen.component")
@@ -206,9 +220,9 @@ def near_duplicates(
             .distinct()
         )
         compared = (
-            pairs.join(texts.select(F.col("digest").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", compare("text_a", "text_b").alias("similarity"))
+            pairs.join(sets.select(F.col("digest").alias("b"), F.col("shingles").alias("set_b")), "b")
+            .join(sets.select(F.col("digest").alias("a"), F.col("shingles").alias("set_a")), "a")
+            .select("a", "b", compare("set_a", "set_b").alias("similarity"))
             .where(F.col("similarity") >= least)
         )
         path = f"{root}/links-{round_number}"
