@@ -176,7 +176,7 @@ def near_duplicates(
     Copies are reduced to one entry before anything is compared.  In each band's
     bucket the members are compared with one of them, by their whole shingle sets, and
     not with each other; rounds with a few other partners follow while buckets hold
-    several groups and a round still finds a link.  The work thus grows with the number of members.
+    several groups and a round still finds a link.  No pair is compared twice.  The work thus grows with the number of members.
     """
     spark = rows.sparkSession
     root = fresh_dir(spark, "near-texts")
@@ -207,7 +207,7 @@ def near_duplicates(
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([similarity(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
 
-    links, round_number, open_buckets = None, 0, buckets.withColumn("component", F.col("digest"))
+    links, known, round_number, open_buckets = None, None, 0, buckets.withColumn("component", F.col("digest"))
     while True:
         # A partner holds for several bands, so that a large group meets few of them.
         ranks = [F.xxhash64("digest", F.col("band") % 3, F.lit(round_number), F.lit(i)) for i in range(PARTNERS if round_number else 1)]
@@ -216,18 +216,21 @@ def near_duplicates(
         pairs = (
             open_buckets.join(chosen, ["band", "hash"])
             .where("component != chosen.component")
-            .select(F.col("digest").alias("b"), F.col("chosen.digest").alias("a"))
+            .select(F.greatest("digest", "chosen.digest").alias("a"), F.least("digest", "chosen.digest").alias("b"))
             .distinct()
         )
+        if known is not None:
+            pairs = pairs.join(known, ["a", "b"], "left_anti")
         compared = (
             pairs.join(sets.select(F.col("digest").alias("b"), F.col("shingles").alias("set_b")), "b")
             .join(sets.select(F.col("digest").alias("a"), F.col("shingles").alias("set_a")), "a")
             .select("a", "b", compare("set_a", "set_b").alias("similarity"))
-            .where(F.col("similarity") >= least)
         )
-        path = f"{root}/links-{round_number}"
+        path = f"{root}/compared-{round_number}"
         compared.write.parquet(path)
-        found = spark.read.schema(compared.schema).parquet(path).select("a", "b")
+        compared = spark.read.schema(compared.schema).parquet(path)
+        known = compared.select("a", "b") if known is None else known.union(compared.select("a", "b"))
+        found = compared.where(F.col("similarity") >= least).select("a", "b")
         if round_number and found.isEmpty():
             break
         links = found if links is None else links.union(found)
