@@ -173,7 +173,8 @@ def near_duplicates(
     without words (or null) is a group of its own, with its own ``order``.  Rows
     with a null ``order`` have no say in ``class_id`` and are kept only where no other is.
 
-    Copies are reduced to one entry before anything is compared.  In each band's
+    The rows are first written with a number each, so that every later scan sees the
+    same numbers.  Copies are reduced to one entry before anything is compared.  In each band's
     bucket the members are compared with one of them, by their whole shingle sets, and
     not with each other; rounds with a few other partners follow while buckets hold
     several groups and a round still finds a link.  No pair is compared twice.  The work thus grows with the number of members.
@@ -181,7 +182,9 @@ def near_duplicates(
     spark = rows.sparkSession
     root = fresh_dir(spark, "near-texts")
     kept = without(rows, ["class_id", "kept", "_row", "_digest"])
-    narrow = rows.select(F.monotonically_increasing_id().alias("_row"), F.col(order).alias("id"), F.col(text).cast("binary").alias("text"))
+    rows.select(*kept, F.monotonically_increasing_id().alias("_row")).write.parquet(f"{root}/rows")
+    numbered = spark.read.parquet(f"{root}/rows")
+    narrow = numbered.select("_row", F.col(order).alias("id"), F.col(text).cast("binary").alias("text"))
     start = lambda: lambda texts: sign(texts, weighted)
     signed = add_columns(narrow, "text", SIGNED, start, SLICE_BYTES, TEXT_BYTES).drop("text")
     signed.write.parquet(f"{root}/signed")
@@ -197,7 +200,7 @@ def near_duplicates(
     members.join(shared, ["band", "hash"]).write.parquet(f"{root}/buckets")
     buckets = spark.read.parquet(f"{root}/buckets")
 
-    texts = rows.select(F.monotonically_increasing_id().alias("at"), F.col(text).cast("binary").alias("text"))
+    texts = numbered.select(F.col("_row").alias("at"), F.col(text).cast("binary").alias("text"))
     texts = texts.join(buckets.select("at", "digest").distinct(), "at").select("digest", "text")
     sets = add_columns(texts, "text", SHINGLES, lambda: lambda texts: [shingle_sets(texts)], SLICE_BYTES)
     sets.drop("text").write.parquet(f"{root}/shingles")
@@ -255,4 +258,4 @@ def near_duplicates(
         F.min("id").alias("class_id"), F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first")
     )
     decided = component.join(first, "component").select("_row", "class_id", (F.col("first._row") == F.col("_row")).alias("kept"))
-    return rows.select(*kept, F.monotonically_increasing_id().alias("_row")).join(decided, "_row").drop("_row")
+    return numbered.join(decided, "_row").drop("_row")
