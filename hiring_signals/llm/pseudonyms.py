@@ -35,6 +35,10 @@ FORMATS = {
 }
 VALUES = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in FORMATS.items()).replace(r"\1", r"(?P=mark)").replace("([/.])", "(?P<mark>[/.])"), re.ASCII)
 
+# Kinds whose length varies, so that a match may reach into the number or word behind the value.
+OPEN_ENDED = {kind: re.compile(FORMATS[kind], re.ASCII) for kind in ("iban", "card", "phone")}
+SEPARATOR = re.compile(r"[ .-]")
+
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
     """Keyed permutation of the numbers below ``size``.
@@ -165,19 +169,32 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     return globals()[f"_{kind}"](value, key)
 
 
+def valid_value(kind: str, value: str, key: bytes) -> tuple[str, str, str] | None:
+    """Kind, text and pseudonym of the longest valid value that ``value`` begins with.
+
+    Shorter forms end at a separator, as in a card number followed by its expiry date.
+    """
+    if kind not in OPEN_ENDED:
+        new = pseudonym(kind, value, key)
+        return new and (kind, value, new)
+    for end in [len(value), *reversed([mark.start() for mark in SEPARATOR.finditer(value)])]:
+        for other in ("card", "phone") if kind == "card" else (kind,):
+            if OPEN_ENDED[other].fullmatch(value, 0, end) and (new := pseudonym(other, value[:end], key)):
+                return other, value[:end], new
+    return None
+
+
 def replace_values(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """A text with pseudonyms, and kind, start and end of each value in the original."""
     out, done, found, at = [], 0, [], 0
     while match := VALUES.search(text, at):
-        at = match.end()
-        kind = match.lastgroup if match.lastgroup != "mark" else "date"
-        new = pseudonym(kind, match[0], key)
-        if new is None and kind == "card":
-            kind, new = "phone", pseudonym("phone", match[0], key)
-        if new is not None:
-            out += [text[done : match.start()], new]
-            found.append((kind, match.start(), match.end()))
-            done = match.end()
+        start = match.start()
+        at = start + 1  # a valid value may begin inside one that is not
+        if valid := valid_value(match.lastgroup if match.lastgroup != "mark" else "date", match[0], key):
+            kind, value, new = valid
+            out += [text[done:start], new]
+            at = done = start + len(value)
+            found.append((kind, start, done))
     return "".join([*out, text[done:]]), found
 
 
