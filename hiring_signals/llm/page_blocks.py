@@ -14,6 +14,8 @@ BREAKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style noscript template svg head title select textarea iframe object".split())
+# Anything else, text included, ends a head whose end tag is left out.
+IN_HEAD = frozenset("html head title base link meta style script noscript template noframes basefont bgsound".split())
 RAW = re.compile(r"</(script|style|textarea|title|noscript|template|iframe)\b[^>]*>", re.I)
 # A new element of these kinds ends an open one of the same set.
 SIBLINGS = {name: names for names in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for name in names}
@@ -65,8 +67,14 @@ def blocks(html: str | None) -> list[Block]:
         hidden -= sum(tag in HIDDEN for tag, _ in open_tags[depth:])
         del open_tags[depth:]
 
+    def leave_head() -> None:
+        if open_tags and open_tags[-1][0] == "head":
+            close(len(open_tags) - 1)
+
     at, html = 0, html or ""
     while match := MARKUP.search(html, at):
+        if hidden and html[at : match.start()].strip():
+            leave_head()
         if not hidden and match.start() > at:
             text.append(html[at : match.start()])
             if any(tag == "a" for tag, _ in open_tags[-3:]):
@@ -75,6 +83,8 @@ def blocks(html: str | None) -> list[Block]:
         if not match[2]:
             continue
         tag = match[2].lower()
+        if hidden and not match[1] and tag not in IN_HEAD:
+            leave_head()
         if tag in BREAKS:
             flush()
         elif tag == "br":
@@ -95,6 +105,8 @@ def blocks(html: str | None) -> list[Block]:
             if tag in ("script", "style", "textarea", "title", "noscript", "template", "iframe"):
                 end = next((m for m in RAW.finditer(html, at) if m[1].lower() == tag), None)
                 at = end.start() if end else len(html)
+    if hidden and html[at:].strip():
+        leave_head()
     if not hidden:
         text.append(html[at:])
     flush()

@@ -17,6 +17,13 @@ def test_blocks_of_broken_markup():
     assert blocks(None) == blocks("") == []
 
 
+@pytest.mark.parametrize("body", ["<body><p>a</p>b", "<p>a</p>b", "<img src=x>a<p>b", "a<p>b", "</head><body>a<p>b"])
+def test_head_without_an_end_tag(body):
+    page = "<html><head><meta charset=utf-8><title>t</title>\n<style>p {}</style><script>x</script> " + body
+    assert [b.text for b in blocks(page)] == ["a", "b"]
+    assert [b.text for b in blocks("<head><title>t</title>a")] == ["a"]
+
+
 @pytest.fixture(scope="module")
 def weights():
     draw = random.Random(1)
