@@ -14,9 +14,15 @@ from hiring_signals.sources.storage import fresh_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, such as empty ones."""
-    predicted = language.with_language(docs, language.learn_profiles(docs))
-    return predicted.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    """Drop documents without a letter, and those that are far from every known language.
+
+    The languages are learnt from the documents that name theirs.  Where none does,
+    all documents with letters stay.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.with_language(docs, profiles).where(F.col("score") >= language.LEAST_SCORE).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

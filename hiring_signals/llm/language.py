@@ -19,6 +19,7 @@ from hiring_signals.llm.columns import add_columns, slices
 
 UNKNOWN = "und"
 PROFILE = 400  # n-grams ranked for each language and text
+LEAST_SCORE = 0.35  # clean texts kept aside from learning score 0.44 or more, random letters 0.3 at most
 CODE_BITS = 20  # n-grams are counted under hashes of so many bits
 SLICE_BYTES = 1 << 20
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
