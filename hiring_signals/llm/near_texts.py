@@ -16,9 +16,9 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from hiring_signals.llm.columns import add_columns, without
 from hiring_signals.llm.components import connected_components
@@ -38,6 +38,7 @@ UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 DARTS = [0.6321205588, 0.2642411177, 0.0803013971, 0.0189881569, 0.0036598468, 0.0005941848, 8.32411e-5, 1.02492e-5]
 
 PARTNERS = 4  # of each bucket in later rounds, when most links are known
+WORTHWHILE = 0.1  # share of links among compared pairs for which another round with partners is made
 
 SHINGLES = StructType([StructField("shingles", BinaryType())])
 SIGNED = StructType([StructField("digest", BinaryType()), StructField("bands", ArrayType(LongType()))])
@@ -162,6 +163,38 @@ def similarity(a: bytes, b: bytes) -> float:
     return shared / max(1, len(first) + len(second) - shared)
 
 
+@F.arrow_udf(ArrayType(IntegerType()))
+def unpacked(sets: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(x.as_py(), np.int32) for x in sets], pa.list_(pa.int32()))
+
+
+def close_pairs(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs from different components, among them all with a similarity of ``least`` or more.
+
+    Each text ranks its shingles from the most common one down.  Of the shingles that
+    two texts share, the rarest has at least their number as its rank in both; so only
+    rare shingles need to be joined, and what a template gives to all its texts is not.
+    """
+    shingle = members.join(sets, "digest").select(
+        "digest", "component", (F.octet_length("shingles") / 4).cast("int").alias("size"), F.explode(unpacked("shingles")).alias("shingle")
+    )
+    shared = shingle.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    rank = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("n"), "shingle"))
+    ranked = shingle.join(shared, "shingle").withColumn("rank", rank).drop("n")
+    part = least / (1 + least)  # of both sizes together that two similar texts share
+    slack = 1e-6
+    longer = ranked.where(F.col("rank") >= least * F.col("size") - slack).alias("a")
+    shorter = ranked.where(F.col("rank") >= 2 * part * F.col("size") - slack).alias("b")
+    return (
+        longer.join(shorter, F.col("a.shingle") == F.col("b.shingle"))
+        .where(F.struct("a.size", "a.digest") > F.struct("b.size", "b.digest"))
+        .where(F.col("a.component") != F.col("b.component"))
+        .where(F.least("a.rank", "b.rank") >= part * (F.col("a.size") + F.col("b.size")) - slack)
+        .select(F.greatest("a.digest", "b.digest").alias("a"), F.least("a.digest", "b.digest").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(
     rows: DataFrame, order: str, text: str = "text", least: float = SIMILARITY, weighted: bool = False
 ) -> DataFrame:
@@ -176,8 +209,9 @@ def near_duplicates(
     The rows are first written with a number each, so that every later scan sees the
     same numbers.  Copies are reduced to one entry before anything is compared.  In each band's
     bucket the members are compared with one of them, by their whole shingle sets, and
-    not with each other; rounds with a few other partners follow while buckets hold
-    several groups and a round still finds a link.  No pair is compared twice.  The work thus grows with the number of members.
+    not with each other; rounds with a few other partners follow while they find many
+    links.  The members of buckets that still hold several groups are then joined by
+    their rare shingles, which leaves out no link between them.  No pair is compared twice.
     """
     spark = rows.sparkSession
     root = fresh_dir(spark, "near-texts")
@@ -210,18 +244,25 @@ def near_duplicates(
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([similarity(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
 
-    links, known, round_number, open_buckets = None, None, 0, buckets.withColumn("component", F.col("digest"))
-    while True:
+    def with_partners(buckets: DataFrame, number: int) -> DataFrame:
         # A partner holds for several bands, so that a large group meets few of them.
-        ranks = [F.xxhash64("digest", F.col("band") % 3, F.lit(round_number), F.lit(i)) for i in range(PARTNERS if round_number else 1)]
+        ranks = [F.xxhash64("digest", F.col("band") % 3, F.lit(number), F.lit(i)) for i in range(PARTNERS if number else 1)]
         first = [F.min(F.struct(rank.alias("rank"), "digest", "component")) for rank in ranks]
-        chosen = open_buckets.groupBy("band", "hash").agg(F.array(*first).alias("chosen")).withColumn("chosen", F.explode("chosen"))
-        pairs = (
-            open_buckets.join(chosen, ["band", "hash"])
+        chosen = buckets.groupBy("band", "hash").agg(F.array(*first).alias("chosen")).withColumn("chosen", F.explode("chosen"))
+        return (
+            buckets.join(chosen, ["band", "hash"])
             .where("component != chosen.component")
             .select(F.greatest("digest", "chosen.digest").alias("a"), F.least("digest", "chosen.digest").alias("b"))
             .distinct()
         )
+
+    links, known, round_number, last = None, None, 0, False
+    open_buckets = buckets.withColumn("component", F.col("digest"))
+    while True:
+        if last:
+            pairs = close_pairs(open_buckets.select("digest", "component").distinct(), sets, least)
+        else:
+            pairs = with_partners(open_buckets, round_number)
         if known is not None:
             pairs = pairs.join(known, ["a", "b"], "left_anti")
         compared = (
@@ -234,10 +275,11 @@ def near_duplicates(
         compared = spark.read.schema(compared.schema).parquet(path)
         known = compared.select("a", "b") if known is None else known.union(compared.select("a", "b"))
         found = compared.where(F.col("similarity") >= least).select("a", "b")
-        if round_number and found.isEmpty():
-            break
         links = found if links is None else links.union(found)
         groups = connected_components(links)
+        if last:
+            break
+        last = round_number > 0 and found.count() < WORTHWHILE * compared.count()
         grouped = buckets.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
             "component", F.coalesce("component", "digest")
         )
