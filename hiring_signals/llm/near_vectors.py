@@ -3,13 +3,15 @@
 Each vector keeps a list of its nearest neighbours found so far.  The neighbours
 of one vector are likely neighbours of each other, so they are compared with each
 other in turn, and the lists improve until hardly any changes.  Pairs above the
-threshold are links.  Where more links than list places may exist, the list is
-enlarged to all vectors reached by links, and an audit of some vectors against
-all others tells whether another pass is needed.
+threshold are links as soon as they are compared, whether or not they find a place
+in a list.  Vectors whose lists hold nothing but links are then compared with those
+of other components, and an audit of some vectors against all others tells whether
+another pass is needed.
 """
 
 from __future__ import annotations
 
+from itertools import count
 from math import ceil, log2
 
 import numpy as np
@@ -61,33 +63,52 @@ def codes(size: int, bits: int, tables: int, seed: int):
     return work
 
 
-def compare_groups(most: int):
-    """Compare the vectors of each group with each other; the best ``most`` of each that beat its list."""
+def lowest_reached(linked: np.ndarray) -> np.ndarray:
+    """The lowest index that each row reaches by links."""
+    lowest = np.arange(len(linked))
+    while True:
+        lower = np.minimum(lowest, np.where(linked, lowest, len(linked)).min(axis=1))
+        if (lower == lowest).all():
+            return lowest
+        lowest = lower
+
+
+def compare_groups(most: int, link: float):
+    """Compare the vectors of each group with each other, but not inside one ``component``.
+
+    Gives the best ``most`` of each vector that beat its list and, as ``linked``, one
+    pair for each vector that reaches another by links.
+    """
 
     def work(table: pa.Table) -> pa.Table:
         group, node = table.column("group").to_numpy(), table.column("node").to_numpy()
         least, rows = table.column("least").to_numpy(), unit_rows(table.column("vector"))
+        component = table.column("component").to_numpy()
         order = np.argsort(group, kind="stable")
         found = []
         for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
             if len(part) < 2:
                 continue
             near = rows[part] @ rows[part].T
-            near[node[part][:, None] == node[part][None, :]] = -2
+            near[component[part][:, None] == component[part][None, :]] = -2
+            lowest = lowest_reached(near >= link)
+            moved = np.flatnonzero(lowest != np.arange(len(part)))
+            found.append((node[part][moved], node[part][lowest[moved]], np.full(len(moved), link), np.ones(len(moved), bool)))
             best = np.argsort(-near, axis=1)[:, :most]
             value = np.take_along_axis(near, best, axis=1)
             a, b = np.nonzero((value > least[part][:, None]) & (value > -2))
-            found.append((node[part][a], node[part][best[a, b]], value[a, b]))
-        a, b, value = map(np.concatenate, zip(*found)) if found else ([], [], [])
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "near": pa.array(value, pa.float64())})
+            found.append((node[part][a], node[part][best[a, b]], value[a, b], np.zeros(len(a), bool)))
+        columns = map(np.concatenate, zip(*found)) if found else ([], [], [], [])
+        kinds = {"a": pa.int64(), "b": pa.int64(), "near": pa.float64(), "linked": pa.bool_()}
+        return pa.table({name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), columns)})
 
     return work
 
 
-def compared(grouped: DataFrame, most: int) -> DataFrame:
+def compared(grouped: DataFrame, most: int, link: float) -> DataFrame:
     """Candidates from all groups; several groups share one call."""
     sets = F.pmod(F.col("group"), F.lit(1 << 12))
-    return grouped.groupBy(sets.alias("set")).applyInArrow(compare_groups(most), "a long, b long, near double")
+    return grouped.groupBy(sets.alias("set")).applyInArrow(compare_groups(most, link), "a long, b long, near double, linked boolean")
 
 
 def best_lists(pairs: DataFrame, most: int) -> DataFrame:
@@ -104,6 +125,40 @@ def salted(rows: DataFrame, keys: list[str], most: int) -> DataFrame:
     return rows.join(sizes, keys).withColumn("group", F.xxhash64(*keys, part)).drop("parts")
 
 
+def in_blocks(vectors: DataFrame, groups: DataFrame) -> DataFrame:
+    """Vectors with links, their ``component``, its number of ``blocks`` and their ``block``."""
+    within = vectors.join(groups, "node")
+    blocks = within.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    return within.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+
+
+def link_between(least: float):
+    """One link between a block of one component and a block of another, if there is any."""
+
+    def work(table: pa.Table) -> pa.Table:
+        rows, node, second = unit_rows(table.column("vector")), table.column("node").to_numpy(), table.column("second").to_numpy(zero_copy_only=False)
+        a, b = np.flatnonzero(~second), np.flatnonzero(second)
+        i, j = np.nonzero(rows[a] @ rows[b].T >= least)
+        return pa.table({"a": pa.array(node[a[i[:1]]], pa.int64()), "b": pa.array(node[b[j[:1]]], pa.int64())})
+
+    return work
+
+
+def links_between(vectors: DataFrame, groups: DataFrame, neighbours: DataFrame, least: float) -> DataFrame:
+    """Links between neighbouring components (``first`` and ``second``), every block compared with every other."""
+    dealt = in_blocks(vectors, groups)
+    sizes = dealt.select("component", "blocks").distinct()
+    sides = []
+    for own, other in (("first", "second"), ("second", "first")):
+        pairs = neighbours.join(sizes.select(F.col("component").alias(other), F.col("blocks").alias("others")), other)
+        held = dealt.join(pairs.withColumn("component", F.col(own)), "component")
+        held = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+        low, high = ("block", "other") if own == "first" else ("other", "block")
+        keys = [F.col("first").alias("c"), F.col("second").alias("d"), F.col(low).alias("low"), F.col(high).alias("high")]
+        sides.append(held.select(*keys, "node", "vector", F.lit(own == "second").alias("second")))
+    return sides[0].union(sides[1]).groupBy("c", "d", "low", "high").applyInArrow(link_between(least), "a long, b long")
+
+
 def component_links(least: float):
     """Count the links between two blocks of one component."""
 
@@ -136,7 +191,7 @@ def near_vector_groups(
 
     ``audit_recall`` is the share of links of ``AUDITED`` vectors, checked against
     all others, that the search has found; while it is below ``RECALL``, the search
-    goes on with longer lists and new divisions, up to three times.
+    goes on with longer lists and new divisions.
     """
     spark, root = rows.sparkSession, fresh_dir(rows.sparkSession, "near-vectors")
     kept = without(rows, ["n_links", "component_id", "kept", "audit_recall", "_vector"])
@@ -157,11 +212,15 @@ def near_vector_groups(
     sample = vectors.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "vector").toArrow()
     truth = _audit(vectors, sample, least)
     lists, links, recall = None, None, 0.0
-    for attempt in range(3):
+    for attempt in count():
         most = neighbours << attempt
         coded = vectors.mapInArrow(codes(sizes["size"], bits, TABLES, attempt), "node long, codes array<long>")
         start = salted(coded.select("node", F.posexplode("codes").alias("table", "code")), ["table", "code"], LEAF)
-        pairs = compared(start.join(vectors, "node").withColumn("least", F.lit(-2.0)), most)
+        held = vectors.withColumns({"least": F.lit(-2.0), "component": F.col("node")})
+        pairs = _stored(compared(start.join(held, "node"), most, least), f"{root}/start-{attempt}")
+        tied = pairs.where("linked").select("a", "b")
+        links = tied if links is None else links.union(tied)
+        pairs = pairs.where("not linked").drop("linked")
         lists = _stored(best_lists(pairs if lists is None else pairs.union(lists.drop("rank")), most), f"{root}/lists-{attempt}")
         for number in range(ROUNDS):
             worst = lists.groupBy("a").agg(F.when(F.count("*") == most, F.min("near")).otherwise(-2.0).alias("least"))
@@ -170,23 +229,38 @@ def near_vector_groups(
             )
             grouped = salted(around.distinct(), ["at"], 2 * most)
             held = vectors.join(worst.withColumnRenamed("a", "node"), "node", "left").fillna(-2.0, ["least"])
-            new = compared(grouped.join(held, "node"), most)
-            new = _stored(new.join(lists.select("a", "b"), ["a", "b"], "left_anti"), f"{root}/new-{attempt}-{number}")
+            new = compared(grouped.join(held.withColumn("component", F.col("node")), "node"), most, least)
+            known = lists.select("a", "b", F.lit(False).alias("linked"))
+            new = _stored(new.join(known, ["a", "b", "linked"], "left_anti"), f"{root}/new-{attempt}-{number}")
+            links = links.union(new.where("linked").select("a", "b"))
+            new = new.where("not linked").select("a", "b", "near")
             changed = new.where(F.col("near") >= least).count()
             lists = _stored(best_lists(lists.drop("rank").union(new), most), f"{root}/lists-{attempt}-{number}")
             if changed == 0:
                 break
-        found = lists.where(F.col("near") >= least).select("a", "b")
-        links = found if links is None else links.union(found)
+        links = links.union(lists.where(F.col("near") >= least).select("a", "b"))
         groups = connected_components(links)
+
+        # A link that no list shows has two ends whose lists are full of nearer ones.
+        full = lists.groupBy("a").agg(F.count("*").alias("n"), F.min("near").alias("last"))
+        full = full.where((F.col("n") == most) & (F.col("last") >= least)).select(F.col("a").alias("node"))
+        while not full.isEmpty():
+            apart = full.join(groups, "node").join(vectors, "node").withColumn("least", F.lit(2 * least - 1))
+            start = salted(coded.select("node", F.posexplode("codes").alias("table", "code")).join(full, "node"), ["table", "code"], LEAF)
+            near = compared(start.join(apart, "node"), 1, least).select("a", "b")
+            ends = [groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"]
+            near = near.join(ends[0], "a").join(ends[1], "b").where("of_a != of_b")
+            near = near.select(F.least("of_a", "of_b").alias("first"), F.greatest("of_a", "of_b").alias("second")).distinct()
+            found = links_between(vectors, groups, near.checkpoint(), least).checkpoint()
+            if found.isEmpty():
+                break
+            links = links.union(found)
+            groups = connected_components(links)
         recall = _recall(truth, groups)
         if recall >= RECALL:
             break
 
-    within = vectors.join(groups, "node")
-    blocks = within.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = within.join(blocks, "component").withColumn("block", block)
+    dealt = in_blocks(vectors, groups)
     others = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     counted = (
         others.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

@@ -72,3 +72,16 @@ def test_vector_links_equal_brute_force(spark):
     assert all(links[i] == 0 for i in range(900, 905))
     empty = spark.createDataFrame([], "vec_id long, v array<double>")
     assert near_vector_groups(empty, "vec_id", "v").collect() == []
+
+
+def test_links_between_tight_clusters(spark):
+    """Every vector has more near neighbours in its own cluster than a list holds."""
+    numbers = np.random.default_rng(5)
+    vectors = []
+    for pair in range(6):
+        a, b = np.linalg.qr(numbers.standard_normal((32, 2)))[0].T
+        for centre in (a, 0.96 * a + 0.28 * b):
+            vectors += [centre + numbers.standard_normal(32) * 0.002 for _ in range(90)]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = near_vector_groups(spark.createDataFrame(rows, "vec_id long, v array<double>"), "vec_id", "v").collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {i: (179, i // 180 * 180) for i in range(1080)}
