@@ -1,9 +1,9 @@
 """Removal of lines that repeat across a corpus.
 
 Every line, and every sentence of a longer line, is reduced to a digest of its
-normalised form.  The first occurrence of a digest in the order of the documents
-stays, all others are cut out.  Sentences let a copied passage be found inside a
-paragraph whose other parts are new.
+normalised form; short ones are taken together with those around them.  The first
+occurrence of a digest in the order of the documents stays, all others are cut out.
+Sentences let a copied passage be found inside a paragraph whose other parts are new.
 """
 
 from __future__ import annotations
@@ -26,12 +26,36 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
+def passages(units: Column, min_words: int) -> Column:
+    """Each unit of ``min_words`` words, and the shortest such runs that begin or end with a shorter unit.
+
+    Together they cover every run of units with so many words.
+    """
+    enough = lambda part: F.size(F.split(part["unit"], " ")) >= min_words
+
+    def shortest(first, length) -> Column:
+        def run(n: Column) -> Column:
+            part = F.slice(units, first(n), length(n))
+            words = F.array_join(F.transform(part, lambda x: x["unit"]), " ")
+            return F.struct(F.get(part, F.lit(0))["from"].alias("from"), F.element_at(part, -1)["to"].alias("to"), words.alias("unit"))
+
+        return F.slice(F.filter(F.transform(F.sequence(F.lit(1), F.lit(min_words)), run), enough), 1, 1)
+
+    def around(unit: Column, i: Column) -> Column:
+        ahead = shortest(lambda n: i + 1, lambda n: n)
+        behind = shortest(lambda n: F.greatest(i - n + 2, F.lit(1)), lambda n: F.least(n, i + 1))
+        return F.when(enough(unit), F.array(unit)).otherwise(F.concat(ahead, behind))
+
+    return F.flatten(F.transform(units, around))
+
+
 def drop_repeated_lines(
     rows: DataFrame, order: str, text: str = "text", min_words: int = MIN_WORDS
 ) -> DataFrame:
     """Keep the first occurrence of each line or sentence, by ``order``, then place in the text.
 
-    Units of fewer than ``min_words`` words always stay, as they coincide by chance.
+    Repeated passages of fewer than ``min_words`` words stay, as they coincide by chance;
+    a longer one is cut even if it consists of short lines or sentences.
     The text keeps its other units; ``removed`` lists the start and end (code points
     of the old text, end exclusive) of the cut ones, so they can be put back.  A
     column ``removed`` is replaced.  Rows with a null ``order`` rank last; among equal
@@ -48,15 +72,14 @@ def drop_repeated_lines(
     rows.select(*kept, F.monotonically_increasing_id().alias("_row")).write.parquet(path)
     numbered = spark.read.parquet(path)
 
-    unit = normalised(F.col("line"))
+    unit = lambda line, i: F.struct(i.alias("from"), i.alias("to"), normalised(line).alias("unit"))
+    units = F.filter(F.transform(F.split(text, UNIT_END), unit), lambda x: x["unit"] != "")
     lines = (
-        numbered.select(
-            F.struct(F.col(order).isNull(), order, "_row").alias("rank"), F.posexplode(F.split(text, UNIT_END)).alias("number", "line")
-        )
-        .select("rank", "number", unit.alias("unit"))
-        .where(F.size(F.split("unit", " ")) >= min_words)
+        numbered.select(F.struct(F.col(order).isNull(), order, "_row").alias("rank"), units.alias("units"))
+        .select("rank", F.explode(passages(F.col("units"), min_words)).alias("passage"))
+        .select("rank", "passage.*")
         .select(
-            F.struct("rank", "number").alias("place"),
+            F.struct("rank", "from", "to").alias("place"),
             F.xxhash64("unit").alias("digest"),
             F.xxhash64(F.lit(1), F.reverse("unit")).alias("other"),
         )
@@ -66,7 +89,7 @@ def drop_repeated_lines(
         lines.join(first, ["digest", "other"])
         .where(F.col("place") != F.col("first"))
         .groupBy(F.col("place.rank._row").alias("_row"))
-        .agg(F.collect_list("place.number").alias("_cut"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("place.from", "place.to")))).alias("_cut"))
     )
 
     @F.arrow_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
