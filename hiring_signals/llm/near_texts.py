@@ -279,7 +279,7 @@ def near_duplicates(
         groups = connected_components(links)
         if last:
             break
-        last = round_number > 0 and found.count() < WORTHWHILE * compared.count()
+        last = round_number > 0 and found.count() <= WORTHWHILE * compared.count()
         grouped = buckets.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
             "component", F.coalesce("component", "digest")
         )
