@@ -174,25 +174,35 @@ def close_pairs(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     Each text ranks its shingles from the most common one down.  Of the shingles that
     two texts share, the rarest has at least their number as its rank in both; so only
     rare shingles need to be joined, and what a template gives to all its texts is not.
+    Shingles of one component are left out before that, and on each other shingle the
+    members of the component that holds it most often meet only those of other ones.
     """
     shingle = members.join(sets, "digest").select(
         "digest", "component", (F.octet_length("shingles") / 4).cast("int").alias("size"), F.explode(unpacked("shingles")).alias("shingle")
     )
-    shared = shingle.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    held = shingle.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    shared = held.groupBy("shingle").agg(
+        F.sum("n").alias("n"), F.count("*").alias("components"), F.max_by("component", F.struct("n", "component")).alias("main")
+    )
     rank = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("n"), "shingle"))
-    ranked = shingle.join(shared, "shingle").withColumn("rank", rank).drop("n")
+    ranked = shingle.join(shared.where("components > 1"), "shingle").withColumn("rank", rank)
+    ranked = ranked.withColumn("apart", F.col("component") != F.col("main")).drop("n", "components", "main")
     part = least / (1 + least)  # of both sizes together that two similar texts share
     slack = 1e-6
-    longer = ranked.where(F.col("rank") >= least * F.col("size") - slack).alias("a")
-    shorter = ranked.where(F.col("rank") >= 2 * part * F.col("size") - slack).alias("b")
-    return (
-        longer.join(shorter, F.col("a.shingle") == F.col("b.shingle"))
-        .where(F.struct("a.size", "a.digest") > F.struct("b.size", "b.digest"))
-        .where(F.col("a.component") != F.col("b.component"))
-        .where(F.least("a.rank", "b.rank") >= part * (F.col("a.size") + F.col("b.size")) - slack)
-        .select(F.greatest("a.digest", "b.digest").alias("a"), F.least("a.digest", "b.digest").alias("b"))
-        .distinct()
-    )
+    longer = ranked.where(F.col("rank") >= least * F.col("size") - slack)
+    shorter = ranked.where(F.col("rank") >= 2 * part * F.col("size") - slack)
+
+    def meet(longer: DataFrame, shorter: DataFrame) -> DataFrame:
+        return (
+            longer.alias("a")
+            .join(shorter.alias("b"), "shingle")
+            .where(F.struct("a.size", "a.digest") > F.struct("b.size", "b.digest"))
+            .where(F.col("a.component") != F.col("b.component"))
+            .where(F.least("a.rank", "b.rank") >= part * (F.col("a.size") + F.col("b.size")) - slack)
+            .select(F.greatest("a.digest", "b.digest").alias("a"), F.least("a.digest", "b.digest").alias("b"))
+        )
+
+    return meet(longer.where("apart"), shorter).union(meet(longer.where("not apart"), shorter.where("apart"))).distinct()
 
 
 def near_duplicates(
