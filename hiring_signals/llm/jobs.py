@@ -1,9 +1,9 @@
 """Ready-made corpus jobs over a folder of tables, each ``(spark, tables_dir) -> DataFrame``.
 
 They read ``<tables_dir>/<table>.parquet``: ``documents`` (doc_id, text, lang,
-source), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and
-``benchmark`` (item_id, text).  Every job covers all rows and whole texts, and
-returns one row for each.
+source), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding), ``benchmark``
+(item_id, text) and ``labels`` (doc_id, quality, toxic).  Every job covers all rows and
+whole texts; most return one row for each.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from hiring_signals.llm import (
     bpe,
     decontaminate,
+    filter_audit,
     language,
+    largest_products,
     lines,
     main_text,
     near_texts,
@@ -25,10 +27,13 @@ from hiring_signals.llm import (
     pseudonyms,
     secrets,
     shards,
+    token_alignment,
 )
 from hiring_signals.sources.storage import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+QUERY_SHARE = 50  # every so many ids, one vector is searched for
 KEY_SETTING = "spark.pseudonyms.key"
 
 
@@ -140,3 +145,22 @@ def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         sha256(secrets.joined("known")).alias("base_sha256"),
         secrets.joined("spans").alias("spans"),
     )
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer line up in each document."""
+    files = (os.path.join(folder or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED)
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_alignment.align_tokens(documents, *files, digest=True)
+
+
+def audited_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    documents, labels = (table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit_filters(documents, labels, "doc_id", "source")
+
+
+def nearest_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth id."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return largest_products.largest_products(vectors, "vec_id", "embedding", F.col("vec_id") % QUERY_SHARE == 0)
