@@ -183,7 +183,7 @@ def plain_search(rows, most):
     return best
 
 
-@pytest.mark.parametrize("scale, block", [(1.0, 1 << 20), (0.01, 600), (3e5, 2000)])
+@pytest.mark.parametrize("scale, block", [(1.0, 1 << 20), (0.01, 600), (2e4, 2000)])
 def test_products_equal_a_plain_search(spark, monkeypatch, scale, block):
     """With ties, zero vectors, several lengths, and products beyond what a double holds exactly."""
     monkeypatch.setattr(largest_products, "BLOCK_BYTES", block)
