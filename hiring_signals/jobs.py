@@ -27,6 +27,7 @@ from hiring_signals.operators import reports as R
 from hiring_signals.operators import threads as T
 from hiring_signals.operators import trends as Trends
 from hiring_signals.operators.replies import parse_replies
+from hiring_signals.plans import coverage as Coverage
 from hiring_signals.plans import ingest as I
 from hiring_signals.plans import silver as S
 from hiring_signals.plans.gold import gold_rows
@@ -93,13 +94,7 @@ def bronze_write(spark, d, as_of=AS_OF):
     rows = I.new_posts(comments, lookup, as_of).drop("thread_id")
     root = fresh_dir(spark, "bronze")
     run_date, batch = B.write_batch(rows, root, as_of)
-    try:
-        back = B.read_batch(spark, root, run_date, batch)
-    except Exception as err:  # no rows were landed, so no batch folder exists
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], "run_date date, batch string, id string, author string, text string, created_at timestamp")
-    return back.select("run_date", "batch", *B.BRONZE_COLUMNS)
+    return B.read_batch(spark, root, run_date, batch).select("run_date", "batch", *B.BRONZE_COLUMNS)
 
 
 def bronze_read_day(spark, d, day=DAY):
@@ -223,12 +218,6 @@ def run_dates(spark, d):
     return R.run_dates(_silver(spark, d))
 
 
-def review_export(spark, d):
-    path = fresh_dir(spark, "review")
-    lake.export_single_file(_silver(spark, d).select("company", "location", "roles", "seniority", "text"), path)
-    return spark.read.parquet(path)
-
-
 def extraction_preview(spark, d, n=50):
     return R.extraction_preview(_silver(spark, d), n)
 
@@ -467,3 +456,17 @@ def market_dashboard(spark, d, roles=()):
     techs = R.top_technologies(gold, roles).select(F.lit("technology").alias("panel"), F.col("tech").alias("label"), "count", "rank")
     levels = R.seniority_distribution(gold, roles).select(F.lit("seniority").alias("panel"), F.col("seniority").alias("label"), "count", "rank")
     return techs.unionByName(levels)
+
+
+# --- coverage of daily ingest ---------------------------------------------------------
+
+
+def thread_coverage(spark, d):
+    stories, comments, checkpoints = _ingest_inputs(spark, d)
+    return Coverage.thread_coverage(stories, Coverage.judged_comments(stories, comments, checkpoints))
+
+
+def missed_post_ingest(spark, d, as_of=AS_OF):
+    """The missed posts, landed beside what daily ingest has landed; a second run adds none."""
+    missed = Coverage.missed_posts(Coverage.judged_comments(*_ingest_inputs(spark, d)))
+    return Coverage.land_missed(spark, missed, fresh_dir(spark, "recovered"), as_of)

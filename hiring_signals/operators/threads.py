@@ -104,6 +104,46 @@ def thread_comments(comments: DataFrame, thread_ids: DataFrame) -> DataFrame:
     return comments.join(chosen, F.col("story_id").cast("string") == F.col("_tid"), "left_semi")
 
 
+def first_versions(comments: DataFrame) -> DataFrame:
+    """Each comment of each thread as first fetched (ties: greatest text, then the other fields; nulls lowest)."""
+    fields = ["text", "comment_text", "parent_id", "created_at_i", "author"]
+    order = [F.col("fetched_at"), *[F.col(name).desc_nulls_last() for name in fields]]
+    place = F.row_number().over(Window.partitionBy("story_id", "objectID").orderBy(*order))
+    return comments.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def checkpoint_histories(threads: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Each thread (column objectID) with all its checkpoints in saved order, in ``history``.
+
+    One entry for each moment: ``saved_at``, the greatest valid ``epoch`` saved then, and
+    whether a malformed value was saved too.  A thread has one entry for a run at most.
+    """
+    parsed = checkpoint_epoch(F.col("checkpoint"))
+    moments = (
+        checkpoints.select("thread_id", "saved_at", parsed.alias("epoch"))
+        .groupBy("thread_id", "saved_at")
+        .agg(F.max("epoch").alias("epoch"), F.max(F.col("epoch").isNull()).alias("malformed"))
+        .groupBy("thread_id")
+        .agg(F.array_sort(F.collect_list(F.struct("saved_at", "epoch", "malformed"))).alias("history"))
+    )
+    return threads.select(F.col("objectID").alias("thread_id")).distinct().join(moments, "thread_id", "left")
+
+
+def since_when_fetched(comments: DataFrame, histories: DataFrame) -> DataFrame:
+    """As-of join: adds ``thread_id`` and ``since``, the thread's checkpoint in force when the comment was fetched.
+
+    Only checkpoints saved before that moment count; without one, or with a malformed one,
+    it is the start of the month of the fetch.  Comments of other threads are left out.  The
+    side with the histories has one row for each monthly thread, so comments do not move.
+    """
+    joined = comments.join(histories, comments["story_id"].cast("string") == histories["thread_id"])
+    before = F.filter("history", lambda entry: entry["saved_at"] < F.col("fetched_at"))
+    current, month = F.try_element_at(before, F.lit(-1)), month_start_epoch(F.col("fetched_at"))
+    # Of values saved at one moment the greatest counts, and a malformed one stands for the month's start.
+    since = F.greatest(current["epoch"], F.when(F.coalesce(current["malformed"], F.lit(True)), month))
+    return joined.withColumn("since", since).drop("history")
+
+
 def since_checkpoint(comments: DataFrame, lookup: DataFrame) -> DataFrame:
     """Comments strictly newer than their thread's ``since`` (lookup: thread_id, since)."""
     marks = lookup.select(F.col("thread_id").alias("_tid"), F.col("since").alias("_since"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiring_signals.functions.text import html_to_text, word_count
@@ -126,18 +126,16 @@ def run(
     ``all_threads`` ingests every hiring thread created by as_of instead of the newest only.
     Checkpoint rows are appended (thread_id, checkpoint, saved_at = as_of) to
     Parquet at ``checkpoint_root``; ``checkpoints`` is the history read so far.
-    The batch is written once and read back, so the Python cleaning never reruns.
+    The batch is written once and read back, so the Python cleaning never reruns.  A run
+    repeated after its checkpoint was lost finds its posts in the batch and saves it again.
     """
     threads = T.threads_as_of(stories, as_of) if all_threads else T.latest_thread(stories, as_of)
     lookup = T.checkpoint_lookup(threads, checkpoints, as_of, saved_until)
-    counter = Observation("landed")
-    staged = new_posts(comments, lookup, as_of, min_words).observe(counter, F.count(F.lit(1)).alias("n"))
-    run_date, batch = B.write_batch(staged, bronze_root, as_of)
-    landed = int(counter.get["n"])
-    if landed:
-        rows = B.read_batch(spark, bronze_root, run_date, batch).select("thread_id", *B.BRONZE_COLUMNS)
-    else:
-        rows = spark.createDataFrame([], "thread_id string, id string, author string, text string, created_at timestamp")
+    run_date, batch = B.write_batch(new_posts(comments, lookup, as_of, min_words), bronze_root, as_of)
+    # Another run may share the batch; this one's posts are those behind its threads' checkpoints.
+    stored = B.read_batch(spark, bronze_root, run_date, batch).select("thread_id", *B.BRONZE_COLUMNS)
+    rows = stored.join(lookup.select("thread_id", "since"), "thread_id").where(F.unix_seconds("created_at") > F.col("since")).drop("since")
+    landed = rows.count()
     nxt = advance(lookup, rows)
     if landed:
         saved = timestamp_literal(as_of)

@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from hiring_signals.functions.times import to_utc_datetime
 from hiring_signals.schemas import BRONZE
+from hiring_signals.sources.storage import exists
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 BRONZE_COLUMNS = ["id", "author", "text", "created_at"]
@@ -28,18 +29,21 @@ _PARTITIONED = StructType(
 def write_batch(rows: DataFrame, root: str, as_of) -> tuple[str, str]:
     """Lands rows (id, author, text, created_at, optional thread_id) as one batch; returns (run_date, batch label).
 
-    Other batches stay as they are.  A run repeated for the same ``as_of`` replaces
-    its own batch, so posts never land twice.  The write goes through Spark's commit
-    protocol, so a failure raises and leaves no partial batch; an empty input writes
-    no batch folder.
+    Nothing that has landed before is changed.  Where the batch exists already, from a
+    repeated run or from another run at the same ``as_of``, only posts that it lacks are
+    added, so posts never land twice and none is lost.  The write goes through Spark's
+    commit protocol, so a failure raises and leaves no partial batch; an empty input
+    writes no batch folder.
     """
     moment = to_utc_datetime(as_of)
     run_date, label = moment.strftime("%Y-%m-%d"), moment.strftime("%Y-%m-%d-%H-%M-%S")
     cols = BRONZE_COLUMNS + (["thread_id"] if "thread_id" in rows.columns else [])
+    spark = rows.sparkSession
+    if exists(spark, f"{root}/run_date={run_date}/batch={label}"):
+        rows = rows.join(read_batch(spark, root, run_date, label).select("id"), "id", "left_anti")
     labelled = rows.select(*cols).withColumns({"run_date": F.lit(run_date).cast("date"), "batch": F.lit(label)})
     (
-        labelled.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        labelled.write.mode("append")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("compression", "gzip")
         .partitionBy("run_date", "batch")
@@ -49,7 +53,9 @@ def write_batch(rows: DataFrame, root: str, as_of) -> tuple[str, str]:
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Every batch of the partitioned layout, with run_date, batch and file_name columns."""
+    """Every batch of the partitioned layout, with run_date, batch and file_name columns; none where nothing landed yet."""
+    if not exists(spark, root):
+        return spark.createDataFrame([], _PARTITIONED).withColumn("file_name", F.lit(""))
     df = (
         spark.read.schema(_PARTITIONED)
         .option("timestampFormat", TIMESTAMP_FORMAT)
