@@ -26,16 +26,19 @@ from hiring_signals.operators import gold as G
 from hiring_signals.operators import reports as R
 from hiring_signals.operators import threads as T
 from hiring_signals.operators import trends as Trends
-from hiring_signals.operators.replies import parse_replies
+from hiring_signals.operators.companies import company_hiring_history as hiring_history
+from hiring_signals.operators.replies import audit_models, parse_replies, with_model_fields
 from hiring_signals.plans import coverage as Coverage
 from hiring_signals.plans import ingest as I
 from hiring_signals.plans import silver as S
+from hiring_signals.plans import silver_history as History
 from hiring_signals.plans.gold import gold_rows
 from hiring_signals.sources import bronze as B
 from hiring_signals.sources import lake
 from hiring_signals.sources import search
 from hiring_signals.sources.storage import fresh_dir
 from hiring_signals.sources.thread_tree import tree_children
+from hiring_signals.streaming import comment_store as Store
 
 AS_OF = T.DEFAULT_AS_OF
 DAY = "2025-03-03"
@@ -420,6 +423,17 @@ def llm_reply_parse(spark, d):
     return parse_replies(table(spark, d, "model_replies"))
 
 
+def model_reply_audit(spark, d):
+    return audit_models(table(spark, d, "model_replies"), _dedup_id(spark, d))
+
+
+def silver_from_replies(spark, d):
+    root = fresh_dir(spark, "silver-from-replies")
+    enriched = with_model_fields(_silver(spark, d), table(spark, d, "model_replies"), _dictionary(spark, d))
+    lake.write_table(enriched, root)
+    return spark.read.schema(enriched.schema).parquet(root).select(enriched.columns)
+
+
 # --- pay and trends ----------------------------------------------------------------
 
 
@@ -450,12 +464,19 @@ def hiring_trend_by_month(spark, d):
     return Trends.hiring_trend_by_month(_monthly_posts(spark, d))
 
 
-def market_dashboard(spark, d, roles=()):
-    """Bars and slices of the dashboard's charts, all read from one stored gold table."""
-    gold = gold_build(spark, d)
+def dashboard_parts(gold, roles=()) -> dict[str, DataFrame]:
+    """All that the dashboard shows, each part read from the same stored gold table."""
     techs = R.top_technologies(gold, roles).select(F.lit("technology").alias("panel"), F.col("tech").alias("label"), "count", "rank")
     levels = R.seniority_distribution(gold, roles).select(F.lit("seniority").alias("panel"), F.col("seniority").alias("label"), "count", "rank")
-    return techs.unionByName(levels)
+    return {"charts": techs.unionByName(levels), "role_options": R.role_options(gold), "job_explorer": R.job_explorer(gold, roles)}
+
+
+def market_dashboard(spark, d, roles=()):
+    """Bars and slices of the dashboard's charts, after storing every part of the dashboard."""
+    root = fresh_dir(spark, "dashboard")
+    for name, part in dashboard_parts(gold_build(spark, d), roles).items():
+        part.write.parquet(f"{root}/{name}")
+    return spark.read.parquet(f"{root}/charts")
 
 
 # --- coverage of daily ingest ---------------------------------------------------------
@@ -470,3 +491,29 @@ def missed_post_ingest(spark, d, as_of=AS_OF):
     """The missed posts, landed beside what daily ingest has landed; a second run adds none."""
     missed = Coverage.missed_posts(Coverage.judged_comments(*_ingest_inputs(spark, d)))
     return Coverage.land_missed(spark, missed, fresh_dir(spark, "recovered"), as_of)
+
+
+# --- tables kept up to date ------------------------------------------------------------
+
+
+def comment_store(spark, d):
+    """All comments in their latest version, built from the stream of fetches; a second start adds nothing."""
+    work = fresh_dir(spark, "comment-store")
+    schema = table(spark, d, "comments").schema
+    for _ in range(2):
+        fetched = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1000).parquet(f"{d.rstrip('/')}/comments.parquet*")
+        Store.follow(spark, fetched, f"{work}/comments", f"{work}/progress")
+    return Store.comments(spark, f"{work}/comments")
+
+
+def silver_merge_day(spark, d, day=DAY):
+    """What one day's batches change in silver, merged into the history before that day."""
+    bronze, dictionary = D.with_run_date_from_file(_bronze(spark, d)), _dictionary(spark, d)
+    root = fresh_dir(spark, "silver-history")
+    date = F.lit(day).cast("date")
+    History.start_history(bronze.where(F.col("run_date").isNull() | (F.col("run_date") < date)), dictionary, root)
+    return History.merge_day(spark, bronze.where(F.col("run_date") == date), dictionary, root, f"{root}/merge-{day}")
+
+
+def company_hiring_history(spark, d):
+    return hiring_history(_dedup_id(spark, d))

@@ -55,7 +55,8 @@ def _quote(alias: Column) -> Column:
     return F.concat(F.lit(r"\Q"), F.replace(alias, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
 
 
-def _match_pattern(alias: Column, boundary: str) -> Column:
+def match_pattern(alias: Column, boundary: str) -> Column:
+    """A pattern that finds an alias in lower-cased text, with the given boundary on each side."""
     first_is_word = F.substring(alias, 1, 1).rlike("^" + WORD)
     last_is_word = F.substring(alias, -1, 1).rlike("^" + WORD)
     if boundary == "word":
@@ -82,7 +83,7 @@ def _keyed_dictionary(dictionary: DataFrame, boundary: str) -> DataFrame:
         F.when(one_word, F.concat(alias, F.lit(FREE)))
         .otherwise(F.coalesce(first_run, F.substring(alias, 1, 1)))
         .alias("token"),
-        F.when(~one_word, _match_pattern(alias, boundary)).alias("pattern"),
+        F.when(~one_word, match_pattern(alias, boundary)).alias("pattern"),
         "standard_name",
     )
 

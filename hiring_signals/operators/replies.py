@@ -12,9 +12,13 @@ import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiring_signals.functions.extract import seniority
+from hiring_signals.functions.pay import pay
+from hiring_signals.functions.text import strip_ws
+from hiring_signals.operators.dictionary import match_pattern
 from hiring_signals.schemas import MODEL_REPLY
 
 PROMPT = (
@@ -71,8 +75,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     null unless they are arrays of strings and text fields unless strings,
     so the parse runs in Python: Spark's JSON reader would coerce numbers to text.
     """
-    rows = replies.select("reply_id", "post_id", "reply", "error").mapInPandas(_parse_batches, _PARSED_SCHEMA)
-    return rows.select(
+    return _parsed(replies).select(
         "reply_id",
         "post_id",
         "ok",
@@ -85,10 +88,79 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def _parsed(replies: DataFrame) -> DataFrame:
+    """All fields found in each reply, and ``bare``: the reply is one JSON object with nothing around it."""
+    asked = [F.col(name) if name in replies.columns else F.lit(None).alias(name) for name in ("model", "requested_at")]
+    rows = replies.select("reply_id", "post_id", "reply", "error", asked[0].cast("string"), asked[1].cast("timestamp"))
+    return rows.mapInPandas(_parse_batches, _PARSED_SCHEMA)
+
+
+def audit_models(replies: DataFrame, posts: DataFrame) -> DataFrame:
+    """Check chat models against their instructions, one row for each model.
+
+    ``replies``, ``bare`` (one JSON object and nothing else) and ``failed`` count its replies.
+    ``roles`` and ``techs`` count what its good replies list for known posts (columns id, text), each
+    distinct name once a reply; ``roles_invented`` and ``techs_invented`` those that the post does not name.
+    Each reply brings its own names, which are looked for in its post only.
+    """
+    texts = posts.select(F.col("id").alias("post_id"), F.lower("text").alias("lowered"))
+    joined = _parsed(replies).join(texts, "post_id", "left")
+    counts = {"replies": F.count("*"), "bare": F.count_if("bare"), "failed": F.count_if(~F.col("ok"))}
+    for column, label in (("roles", "roles"), ("tech_stack", "techs")):
+        listed = F.filter(F.array_distinct(column), lambda name: strip_ws(name) != "")
+        listed = F.when(F.col("ok") & F.col("lowered").isNotNull(), listed)
+        invented = F.filter(listed, lambda name: ~F.rlike("lowered", match_pattern(F.lower(name), "symbol")))
+        for name, items in ((label, listed), (f"{label}_invented", invented)):
+            counts[name] = F.coalesce(F.sum(F.coalesce(F.size(items), F.lit(0))), F.lit(0))
+    order = ["replies", "bare", "failed", "roles", "roles_invented", "techs", "techs_invented"]
+    return joined.groupBy("model").agg(*[counts[name].cast("long").alias(name) for name in order])
+
+
+def latest_replies(replies: DataFrame) -> DataFrame:
+    """The latest good reply for each post (ties: greatest reply_id), parsed."""
+    order = [F.desc("requested_at"), F.desc("reply_id")]
+    place = F.row_number().over(Window.partitionBy("post_id").orderBy(*order))
+    return _parsed(replies).where("ok").withColumn("place", place).where("place = 1").drop("place")
+
+
+def with_model_fields(silver: DataFrame, replies: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Silver with the fields that a chat model has found, and its own where the model gave none.
+
+    An empty list counts as given.  Technologies that the dictionary knows get its names.
+    ``from_model`` tells whether a post has a reply, ``place`` is the location that it names.
+    """
+    latest = latest_replies(replies).join(silver.select(F.col("id").alias("post_id")), "post_id", "left_semi")
+    names = latest.select("post_id", F.explode("tech_stack").alias("name"))
+    known = dictionary.select(F.col("alias").alias("lowered"), "standard_name")
+    named = names.withColumn("lowered", F.lower("name")).join(known, "lowered", "left")
+    techs = named.groupBy("post_id").agg(F.array_sort(F.collect_set(F.coalesce("standard_name", "name"))).alias("named"))
+    given = latest.join(techs, "post_id", "left").select(
+        F.col("post_id").alias("id"),
+        F.lit(True).alias("from_model"),
+        F.struct(
+            "company", "roles", F.col("location").alias("place"),
+            F.when(F.col("tech_stack").isNotNull(), F.coalesce("named", F.array().cast("array<string>"))).alias("tech_stack"),
+        ).alias("reply"),
+    )
+    roles, paid = F.coalesce("reply.roles", "roles"), pay(F.col("text"))
+    return silver.join(given, "id", "left").select(
+        "id",
+        "run_date",
+        F.coalesce("from_model", F.lit(False)).alias("from_model"),
+        F.coalesce("reply.company", "company").alias("company"),
+        "location",
+        F.col("reply.place").alias("place"),
+        roles.alias("roles"),
+        seniority(roles).alias("seniority"),
+        F.coalesce("reply.tech_stack", "tech_stack").alias("tech_stack"),
+        *[paid[name].alias(name) for name in ("currency", "pay_min", "pay_max", "period")],
+    )
+
+
 UNPAIRED = re.compile("[\ud800-\udfff]")
 
 _PARSED_SCHEMA = (
-    "reply_id bigint, post_id string, reply string, error string, ok boolean, roles array<string>, "
+    "reply_id bigint, post_id string, reply string, error string, model string, requested_at timestamp, bare boolean, ok boolean, roles array<string>, "
     "tech_stack array<string>, location string, company string, roles_category array<string>, parse_error string"
 )
 
@@ -137,10 +209,11 @@ def _parse_one(reply):
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = {k: [] for k in ("ok", "roles", "tech_stack", "location", "company", "roles_category", "parse_error")}
+        out = {k: [] for k in ("bare", "ok", "roles", "tech_stack", "location", "company", "roles_category", "parse_error")}
         for reply in batch["reply"]:
             obj, err = _parse_one(reply)
             ok = obj is not None
+            out["bare"].append(ok and reply_payload(reply) == reply.strip())
             obj = obj or {}
             out["ok"].append(ok)
             out["roles"].append(_string_list(obj.get("roles")))
@@ -155,9 +228,11 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "post_id": batch["post_id"],
                 "reply": batch["reply"],
                 "error": batch["error"],
+                "model": batch["model"],
+                "requested_at": batch["requested_at"],
                 **out,
             }
         )
 
 
-__all__ = ["PROMPT", "MODEL_REPLY", "ask_model", "parse_replies"]
+__all__ = ["PROMPT", "MODEL_REPLY", "ask_model", "audit_models", "latest_replies", "parse_replies", "with_model_fields"]

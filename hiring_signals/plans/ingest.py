@@ -21,6 +21,7 @@ from hiring_signals.functions.times import checkpoint_string, timestamp_literal,
 from hiring_signals.operators import threads as T
 from hiring_signals.sources import bronze as B
 from hiring_signals.sources.storage import fresh_dir
+from hiring_signals.streaming import comment_store
 
 DEFAULT_AS_OF = T.DEFAULT_AS_OF
 
@@ -148,6 +149,29 @@ def run(
     return IngestRun(rows, nxt, landed, run_date, batch)
 
 
+def run_new_fetches(
+    spark: SparkSession,
+    stories: DataFrame,
+    fetched: DataFrame,
+    checkpoints: DataFrame,
+    store_root: str,
+    stage: str,
+    bronze_root: str,
+    checkpoint_root: str,
+    as_of=DEFAULT_AS_OF,
+    **options,
+) -> IngestRun:
+    """As :func:`run`, but reads only the comments ``fetched`` since the run before.
+
+    They are merged into the stored table of latest versions at ``store_root`` first, where
+    older versions of the same comments are found; ``stage`` is a folder for this run alone.
+    A comment that was not fetched again has been judged by an earlier run.
+    """
+    comment_store.update(spark, fetched, store_root, stage)
+    latest = comment_store.latest_fetches(spark, store_root, fetched)
+    return run(spark, stories, latest, checkpoints, bronze_root, checkpoint_root, as_of, **options)
+
+
 def replay(
     spark: SparkSession,
     stories: DataFrame,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hiring_signals.schemas import GOLD, SILVER
+from hiring_signals.sources.storage import exists
 
 
 def _balanced(df: DataFrame) -> DataFrame:
@@ -44,6 +45,28 @@ def write_table(df: DataFrame, root: str) -> None:
     _balanced(df).write.mode("overwrite").partitionBy("run_date").parquet(root)
 
 
+def replace_partitions(df: DataFrame, root: str, stage: str, by: str = "run_date", values: Iterable = ()) -> None:
+    """Replaces partitions of ``root``, even where ``df`` is computed from what stands in them.
+
+    The rows are first written in full to ``stage``, a folder for this update alone.  If the
+    update is repeated after a failure, it goes on from there and does not read ``root``
+    again, which may be half replaced by then.  ``values`` names partitions that must be
+    replaced even if ``df`` has no row for them.
+    """
+    spark = df.sparkSession
+    staged_here = not exists(spark, f"{stage}/_SUCCESS")
+    if staged_here:
+        df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(stage)
+    staged = spark.read.schema(df.schema).parquet(stage)
+    staged.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(root)
+    values = list(values)
+    filled = {row[0] for row in staged.select(by).distinct().collect()} if values else set()
+    for value in values:
+        if value not in filled:
+            name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            staged.where("false").drop(by).write.mode("overwrite").parquet(f"{root}/{by}={name}")
+
+
 def read_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Reads a partitioned table; run_date comes from the folder names (default partition gives null)."""
     return spark.read.schema(schema).option("basePath", root).parquet(root)

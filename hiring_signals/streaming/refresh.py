@@ -3,22 +3,24 @@
 A file stream of bronze rows drives ``foreachBatch``.  A micro-batch only
 names the days it touches (from its files' names); each touched day is then
 recomputed from all bronze of that day seen so far, never from the new file
-alone, and its gold follows.  Seen rows are kept in a store written once per
-micro-batch id, so a replayed micro-batch after a failure overwrites its own
-rows instead of adding them, and the stream's checkpoint makes a restart
-skip files already processed.
+alone, and its gold follows.  Seen rows are kept in a store with one folder a
+day, rewritten as a whole when files for the day arrive, so its number of files
+stays bounded.  The new state of these days is staged under the micro-batch's id
+first: a replay after a failure goes on from there and adds no row twice, and the
+stream's checkpoint makes a restart skip files already processed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from hiring_signals.functions.times import run_date_from_file
 from hiring_signals.plans.gold import gold_rows
 from hiring_signals.plans.silver import silver_days
 from hiring_signals.sources import lake
+from hiring_signals.sources.storage import exists
 
 BRONZE_FILE_COLUMNS = ["id", "author", "text", "created_at", "file_name"]
 
@@ -29,7 +31,6 @@ _SEEN_SCHEMA = StructType(
         StructField("text", StringType()),
         StructField("created_at", TimestampType()),
         StructField("file_name", StringType()),
-        StructField("batch_id", LongType()),
         StructField("touched_day", DateType()),
     ]
 )
@@ -46,36 +47,33 @@ def refresh_batch(
     batch: DataFrame,
     batch_id: int,
     dictionary: DataFrame,
-    seen_root: str,
+    work_root: str,
     silver_root: str,
     gold_root: str,
 ) -> list[str]:
     """Processes one micro-batch; returns the days it refreshed.
 
-    Seen rows are stored under ``batch_id=<n>/touched_day=<d>``, so each
-    micro-batch reads back only the days it touches (partition pruning), not
-    all history; rows of files without a valid day are kept but never read.
+    Seen rows are stored by ``touched_day``, so each micro-batch reads back and
+    rewrites only the days it touches (partition pruning), not all history; files
+    without a valid day touch nothing.
     """
-    day = run_date_from_file(F.col("file_name"))
-    (
-        batch.select(*BRONZE_FILE_COLUMNS, day.alias("touched_day"))
-        .write.mode("overwrite")
-        .partitionBy("touched_day")
-        .parquet(f"{seen_root}/batch_id={batch_id}")
-    )
     days = touched_days(batch)
     if not days:
         return days
-    seen = (
-        spark.read.schema(_SEEN_SCHEMA)
-        .option("basePath", seen_root)
-        .parquet(seen_root)
-        .where(F.col("touched_day").isin([F.lit(d).cast("date") for d in days]))
-        .select(*BRONZE_FILE_COLUMNS)
-    )
+    day_values = [F.lit(d).cast("date") for d in days]
+    seen_root = f"{work_root}/seen"
+
+    def seen_before() -> DataFrame:
+        return spark.read.schema(_SEEN_SCHEMA).parquet(seen_root).where(F.col("touched_day").isin(day_values))
+
+    rows = batch.select(*BRONZE_FILE_COLUMNS, run_date_from_file(F.col("file_name")).alias("touched_day"))
+    rows = rows.where("touched_day is not null")
+    if exists(spark, seen_root):
+        rows = rows.unionByName(seen_before())
+    lake.replace_partitions(rows, seen_root, f"{work_root}/staged/{batch_id}", by="touched_day")
+    seen = seen_before().select(*BRONZE_FILE_COLUMNS)
     # A day's rows only grow as its files arrive, so replacing the days present is enough.
     lake.write_partitions(silver_days(seen, dictionary, days), silver_root)
-    day_values = [F.lit(d).cast("date") for d in days]
     fresh_silver = lake.read_silver(spark, silver_root).where(F.col("run_date").isin(day_values))
     lake.write_partitions(gold_rows(fresh_silver), gold_root)
     return days
@@ -92,13 +90,13 @@ def start_refresh(
     """Runs the refresh over every file available now, then stops; returns the finished query.
 
     ``bronze_stream`` is a streaming DataFrame of bronze rows with file_name.
-    ``work_root`` holds the stream checkpoint and the seen-rows store; reuse it
-    to resume after a restart.
+    ``work_root`` holds the stream checkpoint, the seen-rows store and what each
+    micro-batch has staged; reuse it to resume after a restart.
     """
     dictionary = dictionary.cache()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, batch, batch_id, dictionary, f"{work_root}/seen", silver_root, gold_root)
+        refresh_batch(spark, batch, batch_id, dictionary, work_root, silver_root, gold_root)
 
     query = (
         bronze_stream.writeStream.foreachBatch(on_batch)
