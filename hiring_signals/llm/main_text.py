@@ -14,7 +14,6 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 from html import escape
-from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from hiring_signals.llm.columns import add_columns
-from hiring_signals.llm.page_blocks import Block, blocks
+from hiring_signals.llm.page_blocks import PATH_SIZE, Block, Hashed, blocks
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 192, 32, 24
+WORD_SIZE, HIDDEN = 32, 24
 INPUTS = PATH_SIZE + WORD_SIZE + 6
 SAMPLE = 200  # pages whose texts fill the layouts
 STEPS, PAGES = 220, 24  # training steps and layouts in each
@@ -103,29 +102,16 @@ def layout(texts: list[str], draw: random.Random) -> str:
     return f"<html><body>{element(draw.choice(['div.wrapper', 'div#page', 'div', 'div.container']), inside) if draw.random() < 0.4 else inside}</body></html>"
 
 
-class Hashed(dict):
-    """Position of a name or word in a hashed vector."""
-
-    def __init__(self, size: int) -> None:
-        super().__init__()
-        self.size = size
-
-    def __missing__(self, name: str) -> int:
-        value = crc32(name.encode("utf-8", "replace")) % self.size
-        if len(self) < 200_000:
-            self[name] = value
-        return value
-
-
-PATHS, WORDS = Hashed(PATH_SIZE), Hashed(WORD_SIZE)
+WORDS = Hashed(WORD_SIZE)
 
 
 def vectors(page: list[Block]) -> np.ndarray:
     """One row of inputs for each block of a page."""
     rows = np.zeros((len(page), INPUTS), np.float32)
+    paths = np.frombuffer(b"".join(block.path.to_bytes(PATH_SIZE // 8, "little") for block in page), np.uint8)
+    rows[:, :PATH_SIZE] = np.unpackbits(paths, bitorder="little").reshape(len(page), PATH_SIZE)
     for i, block in enumerate(page):
         row, words = rows[i], block.text.split(" ")
-        row[[PATHS[name] for name in block.path]] = 1
         row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = np.bincount([WORDS[word] for word in words], minlength=WORD_SIZE) / len(words)
         size = len(block.text)
         row[-6:] = (
@@ -153,8 +139,8 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def read_on(x: np.ndarray, there: np.ndarray, weights: dict, side: str) -> tuple[np.ndarray, list]:
-    """States of an LSTM after each block, and what its gradient needs.
+def read_on(x: np.ndarray, there: np.ndarray, weights: dict, side: str, learn: bool = False) -> tuple[np.ndarray, list]:
+    """States of an LSTM after each block, and to ``learn`` what its gradient needs.
 
     Places without a block reset the state, so the backward reader starts at each
     page's own end.
@@ -169,7 +155,8 @@ def read_on(x: np.ndarray, there: np.ndarray, weights: dict, side: str) -> tuple
         c = (forget * c + enter * new) * there[t]
         h = out * np.tanh(c) * there[t]
         states[t] = h
-        kept.append((t, enter, forget, out, new, before, seen, c))
+        if learn:
+            kept.append((t, enter, forget, out, new, before, seen, c))
     return states, kept
 
 
@@ -208,8 +195,8 @@ def train(texts: list[str], steps: int = STEPS, seed: int = 11) -> dict[str, np.
         y = np.zeros_like(there)
         for i, labels in enumerate(wanted):
             y[: len(labels), i, 0] = labels
-        forward, kept_f = read_on(x, there, weights, "f")
-        backward, kept_b = read_on(x, there, weights, "b")
+        forward, kept_f = read_on(x, there, weights, "f", learn=True)
+        backward, kept_b = read_on(x, there, weights, "b", learn=True)
         both = np.concatenate([forward, backward], axis=2)
         error = (sigmoid(both @ weights["out"] + weights["bias"]) - y) * there / there.sum()
         back = error @ weights["out"].T
@@ -241,9 +228,14 @@ def label(pages: list[list[Block]], weights: dict[str, np.ndarray]) -> list[np.n
 
 
 def learn_labeller(pages: DataFrame, html: str = "html", sample: int = SAMPLE) -> dict[str, np.ndarray]:
-    """Train on layouts filled with texts of ``sample`` pages, chosen by a hash of their content."""
-    drawn = pages.select(html).dropna().orderBy(F.xxhash64(html), html).limit(sample).collect()
-    texts = [block.text for row in drawn for block in blocks(row[0])]
+    """Train on layouts filled with texts of ``sample`` different pages, chosen by a hash of their content.
+
+    The hashes are found first, so no other page is sent to the calling process.
+    """
+    hashed = pages.select(F.xxhash64(html).alias("hash"), html).where(F.col(html).isNotNull())
+    chosen = [row[0] for row in hashed.select("hash").distinct().orderBy("hash").limit(sample).collect()]
+    drawn = hashed.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min(html).alias("page")).collect()
+    texts = [block.text for row in sorted(drawn) for block in blocks(row["page"])]
     return train(texts or ["text"])
 
 

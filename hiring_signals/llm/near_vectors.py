@@ -185,36 +185,47 @@ def near_vector_groups(
     Adds ``n_links`` (other rows linked directly), ``component_id`` (smallest id
     reachable by links, the row's own included), ``kept`` (the id is that smallest
     one) and ``audit_recall``; columns of these names are replaced.  Vectors that
-    are null or zero, hold null or non-finite components, or have another length
-    than the most common one link with nothing.  Equal vectors are compared once
+    are null or zero, or hold null or non-finite components, link with nothing.  Vectors
+    of each length are searched by themselves.  Equal vectors are compared once
     and counted as often as they occur; rows with a null id are left out of links.
 
     ``audit_recall`` is the share of links of ``AUDITED`` vectors, checked against
-    all others, that the search has found; while it is below ``RECALL``, the search
-    goes on with longer lists and new divisions.
+    all others, that the search has found, or null if they have none; while it is below
+    ``RECALL``, the search goes on with longer lists and new divisions.
     """
     spark, root = rows.sparkSession, fresh_dir(rows.sparkSession, "near-vectors")
     kept = without(rows, ["n_links", "component_id", "kept", "audit_recall", "_vector"])
     good = rows.where(usable(F.col(vector)) & F.col(vector_id).isNotNull())
-    sizes = good.groupBy(F.size(vector).alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
-        return rows.select(
-            *kept, F.lit(0).cast("long").alias("n_links"), F.col(vector_id).cast("long").alias("component_id"),
-            F.lit(True).alias("kept"), F.lit(1.0).alias("audit_recall"),
-        )
-    good = good.where(F.size(vector) == sizes["size"])
     distinct = good.groupBy(F.col(vector).alias("vector")).agg(F.min(vector_id).cast("long").alias("node"), F.count("*").alias("copies"))
-    distinct.write.parquet(f"{root}/vectors")
-    vectors = spark.read.parquet(f"{root}/vectors")
-    n = vectors.count()
+    distinct.withColumn("size", F.size("vector")).write.partitionBy("size").parquet(f"{root}/vectors")
+    kind = distinct.schema["vector"].dataType.simpleString()
+    stored = spark.read.schema(f"vector {kind}, node long, copies long, size int").parquet(f"{root}/vectors")
+    result = spark.createDataFrame([], f"_vector {kind}, n_links long, component_id long, audit_recall double")
+    for size, n in sorted(tuple(row) for row in stored.groupBy("size").count().collect()):
+        vectors = spark.read.parquet(f"{root}/vectors/size={size}")
+        result = result.union(_linked(vectors, size, n, f"{root}/{size}", least, neighbours))
+    own = F.when(usable(F.col(vector)) & F.col(vector_id).isNotNull(), F.col(vector))
+    joined = rows.select(*kept).join(result, own == F.col("_vector"), "left")
+    component = F.coalesce("component_id", F.col(vector_id).cast("long"))
+    return joined.select(
+        *kept,
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        F.coalesce(component == F.col(vector_id), F.lit(True)).alias("kept"),
+        "audit_recall",
+    )
+
+
+def _linked(vectors: DataFrame, size: int, n: int, root: str, least: float, neighbours: int) -> DataFrame:
+    """Links and components of ``n`` different vectors with ``size`` components each."""
 
     bits = max(1, ceil(log2(max(2, n / LEAF))))
     sample = vectors.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "vector").toArrow()
     truth = _audit(vectors, sample, least)
-    lists, links, recall = None, None, 0.0
+    lists, links = None, None
     for attempt in count():
         most = neighbours << attempt
-        coded = vectors.mapInArrow(codes(sizes["size"], bits, TABLES, attempt), "node long, codes array<long>")
+        coded = vectors.mapInArrow(codes(size, bits, TABLES, attempt), "node long, codes array<long>")
         start = salted(coded.select("node", F.posexplode("codes").alias("table", "code")), ["table", "code"], LEAF)
         held = vectors.withColumns({"least": F.lit(-2.0), "component": F.col("node")})
         pairs = _stored(compared(start.join(held, "node"), most, least), f"{root}/start-{attempt}")
@@ -257,7 +268,7 @@ def near_vector_groups(
             links = links.union(found)
             groups = connected_components(links)
         recall = _recall(truth, groups)
-        if recall >= RECALL:
+        if recall is None or recall >= RECALL:
             break
 
     dealt = in_blocks(vectors, groups)
@@ -271,20 +282,11 @@ def near_vector_groups(
         .agg(F.sum("links").alias("links"))
     )
     result = vectors.join(counted, "node", "left").join(groups, "node", "left")
-    result = _stored(result, f"{root}/result").select(
+    return _stored(result, f"{root}/result").select(
         F.col("vector").alias("_vector"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"),
-    )
-    own = F.when(usable(F.col(vector)) & F.col(vector_id).isNotNull(), F.col(vector))
-    joined = rows.select(*kept).join(result, own == F.col("_vector"), "left")
-    component = F.coalesce("component_id", F.col(vector_id).cast("long"))
-    return joined.select(
-        *kept,
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"),
-        F.coalesce(component == F.col(vector_id), F.lit(True)).alias("kept"),
-        F.lit(recall).alias("audit_recall"),
+        F.lit(recall).cast("double").alias("audit_recall"),
     )
 
 
@@ -306,8 +308,8 @@ def _audit(vectors: DataFrame, sample: pa.Table, least: float) -> DataFrame:
     return vectors.select("node", "vector").mapInArrow(work, "a long, b long").checkpoint()
 
 
-def _recall(truth: DataFrame, groups: DataFrame) -> float:
-    """Share of the links whose ends are in one component."""
+def _recall(truth: DataFrame, groups: DataFrame) -> float | None:
+    """Share of the links whose ends are in one component; None without a link."""
     a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
     same = F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).cast("int")
-    return truth.join(a, "a", "left").join(b, "b", "left").agg(F.coalesce(F.avg(same), F.lit(1.0))).first()[0]
+    return truth.join(a, "a", "left").join(b, "b", "left").agg(F.avg(same)).first()[0]
