@@ -90,7 +90,7 @@ def drop_repeated_lines(
     The rows are first written with a number and the digests of their units, so texts are
     normalised once.  Only digests are grouped.  Passages are formed where units repeat, as a
     passage repeats only if each of its units does.  A line that fills a third of the corpus is
-    counted inside the tasks, and its join can be split.
+    counted inside the tasks; the counts are stored, so that Spark can split its join.
     """
     spark = rows.sparkSession
     root = fresh_dir(spark, "repeated-lines")
@@ -101,8 +101,8 @@ def drop_repeated_lines(
     numbered = spark.read.parquet(f"{root}/rows")
 
     units = numbered.select("_row", "digests", "sizes").mapInArrow(_listed, "_row long, unit int, mark long")
-    common = units.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    repeated = units.join(common, "mark").groupBy("_row").agg(F.array_sort(F.collect_list("unit")).alias("repeated"))
+    units.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark").write.parquet(f"{root}/common")
+    repeated = units.join(spark.read.parquet(f"{root}/common"), "mark").groupBy("_row").agg(F.array_sort(F.collect_list("unit")).alias("repeated"))
 
     @F.arrow_udf("array<struct<from: int, to: int, digest: binary>>")
     def formed(digests: pa.Array, sizes: pa.Array, repeated: pa.Array) -> pa.Array:
@@ -116,6 +116,8 @@ def drop_repeated_lines(
     found.select("passage.digest", F.struct("rank", "passage.from", "passage.to").alias("place")).write.parquet(f"{root}/passages")
     found = spark.read.parquet(f"{root}/passages")
     first = found.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first.write.parquet(f"{root}/first")
+    first = spark.read.parquet(f"{root}/first")
     overlaps = (F.col("place.rank._row") == F.col("first.rank._row")) & (F.col("place.from") <= F.col("first.to"))
     cut = (
         found.join(first, "digest")
