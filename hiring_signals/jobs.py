@@ -446,7 +446,10 @@ def pay_by_seniority(spark, d):
 
 
 def tech_pairs(spark, d):
-    return Trends.tech_pairs(_silver(spark, d))
+    """The lists of technologies are stored first, as they are read three times."""
+    path = fresh_dir(spark, "tech-stacks")
+    _silver(spark, d).select("tech_stack").write.parquet(path)
+    return Trends.tech_pairs(spark.read.parquet(path))
 
 
 def _monthly_posts(spark, d):

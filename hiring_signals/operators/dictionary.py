@@ -152,10 +152,10 @@ def with_tech_stack(
 def match_pairs(
     posts: DataFrame, dictionary: DataFrame, key: str = "id", text: str = "text", boundary: str = "word"
 ) -> DataFrame:
-    """Distinct (key, standard_name) pairs such that an alias of the name matches the post's text.
+    """(key, standard_name) pairs such that an alias of the name matches the post's text.
 
-    Posts without a match give no row.  ``dictionary`` has columns alias,
+    ``key`` is unique, so pairs are too.  Posts without a match give no row.  ``dictionary`` has columns alias,
     standard_name (see :func:`load_dictionary`).
     """
     stacked = with_tech_stack(posts.select(key, text), dictionary, key, text, boundary)
-    return stacked.select(key, F.explode("tech_stack").alias("standard_name")).distinct()
+    return stacked.select(key, F.explode("tech_stack").alias("standard_name"))
