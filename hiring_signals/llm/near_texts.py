@@ -168,7 +168,7 @@ def unpacked(sets: pa.Array) -> pa.Array:
     return pa.array([np.frombuffer(x.as_py(), np.int32) for x in sets], pa.list_(pa.int32()))
 
 
-def close_pairs(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+def close_pairs(members: DataFrame, sets: DataFrame, least: float, path: str) -> DataFrame:
     """Pairs from different components, among them all with a similarity of ``least`` or more.
 
     Each text ranks its shingles from the most common one down.  Of the shingles that
@@ -176,6 +176,7 @@ def close_pairs(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     rare shingles need to be joined, and what a template gives to all its texts is not.
     Shingles of one component are left out before that, and on each other shingle the
     members of the component that holds it most often meet only those of other ones.
+    The rare shingles of all texts are stored at ``path``.
     """
     shingle = members.join(sets, "digest").select(
         "digest", "component", (F.octet_length("shingles") / 4).cast("int").alias("size"), F.explode(unpacked("shingles")).alias("shingle")
@@ -189,8 +190,10 @@ def close_pairs(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     ranked = ranked.withColumn("apart", F.col("component") != F.col("main")).drop("n", "components", "main")
     part = least / (1 + least)  # of both sizes together that two similar texts share
     slack = 1e-6
-    longer = ranked.where(F.col("rank") >= least * F.col("size") - slack)
-    shorter = ranked.where(F.col("rank") >= 2 * part * F.col("size") - slack)
+    ranked = ranked.where(F.col("rank") >= least * F.col("size") - slack)  # of the longer one; the shorter needs fewer
+    ranked.write.parquet(path)
+    longer = members.sparkSession.read.schema(ranked.schema).parquet(path)
+    shorter = longer.where(F.col("rank") >= 2 * part * F.col("size") - slack)
 
     def meet(longer: DataFrame, shorter: DataFrame) -> DataFrame:
         return (
@@ -270,7 +273,7 @@ def near_duplicates(
     open_buckets = buckets.withColumn("component", F.col("digest"))
     while True:
         if last:
-            pairs = close_pairs(open_buckets.select("digest", "component").distinct(), sets, least)
+            pairs = close_pairs(open_buckets.select("digest", "component").distinct(), sets, least, f"{root}/rare")
         else:
             pairs = with_partners(open_buckets, round_number)
         if known is not None:
