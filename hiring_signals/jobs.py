@@ -27,6 +27,7 @@ from hiring_signals.operators import reports as R
 from hiring_signals.operators import threads as T
 from hiring_signals.operators import trends as Trends
 from hiring_signals.operators.companies import company_hiring_history as hiring_history
+from hiring_signals.operators.discussion import post_discussion as discussion
 from hiring_signals.operators.replies import audit_models, parse_replies, with_model_fields
 from hiring_signals.plans import coverage as Coverage
 from hiring_signals.plans import ingest as I
@@ -427,6 +428,14 @@ def model_reply_audit(spark, d):
     return audit_models(table(spark, d, "model_replies"), _dedup_id(spark, d))
 
 
+def dictionary_gaps(spark, d):
+    """Good replies are stored first, as parsing them runs in Python and names are read several times."""
+    path = fresh_dir(spark, "listed-technologies")
+    parse_replies(table(spark, d, "model_replies")).where("ok").select("tech_stack").write.parquet(path)
+    posts = D.dedup_text(_dedup_id(spark, d)).select("id", "text")
+    return Dict.dictionary_gaps(spark.read.parquet(path), posts, _dictionary(spark, d))
+
+
 def silver_from_replies(spark, d):
     root = fresh_dir(spark, "silver-from-replies")
     enriched = with_model_fields(_silver(spark, d), table(spark, d, "model_replies"), _dictionary(spark, d))
@@ -452,10 +461,10 @@ def tech_pairs(spark, d):
     return Trends.tech_pairs(spark.read.parquet(path))
 
 
-def _monthly_posts(spark, d):
+def _monthly_posts(spark, d, **chosen):
     """Stored, as the trends read the cleaned posts more than once."""
     path = fresh_dir(spark, "monthly-posts")
-    Trends.monthly_posts(table(spark, d, "stories"), table(spark, d, "comments")).write.parquet(path)
+    Trends.monthly_posts(table(spark, d, "stories"), table(spark, d, "comments"), **chosen).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -463,6 +472,12 @@ def tech_trend_by_month(spark, d):
     return Trends.tech_trend_by_month(_monthly_posts(spark, d), _dictionary(spark, d))
 
 
+def skill_supply_demand(spark, d):
+    """Job seekers introduce themselves briefly, so their posts count however short."""
+    offered = _monthly_posts(spark, d, min_words=0, prefix=T.SEEKER_PREFIX)
+    return Trends.skill_supply_demand(_monthly_posts(spark, d), offered, _dictionary(spark, d))
+
+
 def hiring_trend_by_month(spark, d):
     return Trends.hiring_trend_by_month(_monthly_posts(spark, d))
 
@@ -509,6 +524,13 @@ def comment_store(spark, d):
     return Store.comments(spark, f"{work}/comments")
 
 
+def post_discussion(spark, d):
+    """Read from the stored comments, so that only the narrow columns of their latest versions are used."""
+    work = fresh_dir(spark, "discussed-comments")
+    Store.update(spark, table(spark, d, "comments"), f"{work}/comments", f"{work}/staged")
+    return discussion(table(spark, d, "stories"), Store.comments(spark, f"{work}/comments"))
+
+
 def silver_merge_day(spark, d, day=DAY):
     """What one day's batches change in silver, merged into the history before that day."""
     bronze, dictionary = D.with_run_date_from_file(_bronze(spark, d)), _dictionary(spark, d)

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiring_signals.functions.text import WORD_CHAR
+from hiring_signals.functions.text import WORD_CHAR, strip_ws
 
 WORD = WORD_CHAR
 WORD_RUN = WORD + "+"
@@ -159,3 +159,33 @@ def match_pairs(
     """
     stacked = with_tech_stack(posts.select(key, text), dictionary, key, text, boundary)
     return stacked.select(key, F.explode("tech_stack").alias("standard_name"))
+
+
+def _same_spelling(name: Column) -> Column:
+    """A name without everything but letters, digits, '+' and '#'; null if nothing remains."""
+    return F.nullif(F.regexp_replace(name, r"[^\p{L}\p{N}+#]", ""), F.lit(""))
+
+
+def dictionary_gaps(listed: DataFrame, posts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Technologies that the dictionary lacks but that posts name, as found by a chat model.
+
+    ``listed`` has the ``tech_stack`` of each good reply, ``posts`` the columns id and text.
+    ``replies`` counts the replies that list a name, ``posts`` the texts in which it stands free.
+    ``known_as`` is the technology whose aliases differ from the name in spaces and punctuation
+    only, null where there is none or where several are meant.
+    """
+    names = F.array_distinct(F.transform("tech_stack", lambda name: F.lower(strip_ws(name))))
+    counts = listed.select(F.explode(names).alias("name")).where("name != ''").groupBy("name").agg(F.count("*").alias("replies"))
+    lacking = counts.join(dictionary.select(F.col("alias").alias("name")), "name", "left_anti")
+
+    as_aliases = lacking.select(F.col("name").alias("alias"), F.col("name").alias("standard_name"))
+    found = match_pairs(posts, as_aliases, boundary="symbol").groupBy(F.col("standard_name").alias("name")).agg(F.count("*").alias("posts"))
+    spelled = dictionary.groupBy(_same_spelling(F.col("alias")).alias("spelling")).agg(
+        F.min("standard_name").alias("known_as"), F.max("standard_name").alias("other")
+    )
+    return (
+        lacking.join(found, "name")
+        .withColumn("spelling", _same_spelling(F.col("name")))
+        .join(spelled.where("known_as = other"), "spelling", "left")
+        .select("name", "posts", "replies", "known_as")
+    )

@@ -15,6 +15,7 @@ from hiring_signals.functions.times import (
 
 HIRING_ACCOUNT = "hiring_desk"
 HIRING_PREFIX = "Ask HN: Who is hiring?"
+SEEKER_PREFIX = "Ask HN: Who wants to be hired?"
 DEFAULT_AS_OF = "2025-03-05T06:30:00+00:00"
 MIN_WORDS = 50
 
