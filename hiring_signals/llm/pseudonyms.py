@@ -9,6 +9,7 @@ only the holder of the key can lead them back.
 from __future__ import annotations
 
 import re
+import string
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
@@ -20,17 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if c.isalpha())  # Latin letters beyond a-z
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 # A value never begins or ends inside a longer word or number.
 FORMATS = {
-    "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\w.%+À-ɏ-])[A-Za-z0-9À-ɏ][\w.%+À-ɏ-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
-    "iso_date": r"(?<![\w-])\d{4}-\d\d-\d\d(?![\w-])",
+    "iso_date": r"(?<![\w-])(?:\d{4}-\d\d-\d\d(?:(?=T\d\d:)|(?![\w-]))|(?<!/)\d{4}/\d\d/\d\d(?![\w/]))",
     "date": r"(?<![\w/.])\d{1,2}([/.])\d{1,2}\1\d{4}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "card": r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)",
+    "card": r"(?<![\w+])(?:\d(?:[ -]?\d){12,18}|(?<!\.)\d{4}(?:\.\d{4}){3})(?!\w)",
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)",
 }
 VALUES = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in FORMATS.items()).replace(r"\1", r"(?P=mark)").replace("([/.])", "(?P<mark>[/.])"), re.ASCII)
@@ -79,16 +81,17 @@ def _refill(text: str, symbols: str) -> str:
 
 
 def _email(text: str, key: bytes) -> str | None:
-    """Permute the part before the @ among those with letters and digits in the same places."""
+    """Permute the part before the @ among those with letters, accented letters and digits in the same places."""
     name, _, domain = text.partition("@")
-    bases = [10 if c.isdigit() else 26 for c in name if c.isalnum()]
+    symbols = [c.lower() if c.isascii() else c for c in name if c.isalnum()]
+    alphabets = [string.digits if c.isdigit() else string.ascii_lowercase if c.isascii() else ACCENTED for c in symbols]
     value, size = 0, 1
-    for base, c in zip(bases, filter(str.isalnum, name)):
-        value, size = value * base + (int(c) if c.isdigit() else ord(c.lower()) - 97), size * base
+    for alphabet, c in zip(alphabets, symbols):
+        value, size = value * len(alphabet) + alphabet.index(c), size * len(alphabet)
     value, out = permute(value, size, key, "email"), []
-    for base in reversed(bases):
-        value, symbol = divmod(value, base)
-        out.append(str(symbol) if base == 10 else chr(97 + symbol))
+    for alphabet in reversed(alphabets):
+        value, symbol = divmod(value, len(alphabet))
+        out.append(alphabet[symbol])
     return f"{_refill(name, reversed(out))}@{domain}"
 
 
@@ -110,8 +113,8 @@ def _day(year: str, month: str, day: str, key: bytes) -> date | None:
 
 
 def _iso_date(text: str, key: bytes) -> str | None:
-    moved = _day(*text.split("-"), key)
-    return moved and moved.isoformat()
+    moved = _day(*re.split("[-/]", text), key)
+    return moved and _refill(text, f"{moved:%Y%m%d}")
 
 
 def _date(text: str, key: bytes) -> str | None:
