@@ -42,13 +42,16 @@ def write_shards(
     buckets = max(shards, -(-total // bucket_bytes))
 
     record = F.struct(*[F.col(f"`{name}`") for name in without(rows, ["shard", "slot"])])
-    position = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
-    scattered = rows.select(F.pmod(position, F.lit(buckets)).alias("bucket"), record.alias("record"))
+    numbered = rows.select(F.monotonically_increasing_id().alias("at"), record.alias("record"))
+    scattered = numbered.select(F.pmod(F.xxhash64(F.lit(seed), "at"), F.lit(buckets)).alias("bucket"), F.struct("at", "record").alias("held"))
+    # Records arrive in any order; put back in that of the input, they are shuffled alike in every run.
+    arrived = F.array_sort(F.collect_list("held"), lambda a, b: F.signum(a["at"] - b["at"]).cast("int"))
     shuffled = (
         scattered.repartition("bucket")
         .groupBy("bucket")
-        .agg(F.shuffle(F.collect_list("record"), F.lit(seed)).alias("records"))
-        .select("bucket", F.posexplode("records").alias("place", "record"))
+        .agg(F.shuffle(arrived, F.lit(seed)).alias("records"))
+        .select("bucket", F.posexplode("records").alias("place", "held"))
+        .select("bucket", "place", "held.record")
     )
     shuffled.write.parquet(path)
     written = rows.sparkSession.read.schema(shuffled.schema).parquet(path)
