@@ -28,6 +28,8 @@ from hiring_signals.operators import threads as T
 from hiring_signals.operators import trends as Trends
 from hiring_signals.operators.companies import company_hiring_history as hiring_history
 from hiring_signals.operators.discussion import post_discussion as discussion
+from hiring_signals.operators.matches import job_matches as best_matches
+from hiring_signals.operators.matches import introductions, with_stacks
 from hiring_signals.operators.replies import audit_models, parse_replies, with_model_fields
 from hiring_signals.plans import coverage as Coverage
 from hiring_signals.plans import ingest as I
@@ -454,6 +456,13 @@ def pay_by_seniority(spark, d):
     return Trends.pay_by_seniority(_silver(spark, d))
 
 
+def pay_estimates(spark, d):
+    """Stated pay and what it depends on are stored first, as they are read for learning and for estimating."""
+    path = fresh_dir(spark, "comparable-pay")
+    Trends.comparable_pay(_silver(spark, d)).write.parquet(path)
+    return Trends.pay_estimates(spark.read.parquet(path))
+
+
 def tech_pairs(spark, d):
     """The lists of technologies are stored first, as they are read three times."""
     path = fresh_dir(spark, "tech-stacks")
@@ -531,6 +540,20 @@ def post_discussion(spark, d):
     return discussion(table(spark, d, "stories"), Store.comments(spark, f"{work}/comments"))
 
 
+def job_matches(spark, d, n=10):
+    """Texts and technologies are stored, as cleaning runs in Python and both are read twice.
+
+    Job seekers introduce themselves briefly, so their posts count however short.
+    """
+    work = fresh_dir(spark, "job-matches")
+    Store.update(spark, table(spark, d, "comments"), f"{work}/comments", f"{work}/staged")
+    stories, comments, dictionary = table(spark, d, "stories"), Store.comments(spark, f"{work}/comments"), _dictionary(spark, d)
+    for side, chosen in {"posts": {}, "seekers": {"min_words": 0, "prefix": T.SEEKER_PREFIX}}.items():
+        introductions(stories, comments, **chosen).write.parquet(f"{work}/{side}-texts")
+        with_stacks(spark.read.parquet(f"{work}/{side}-texts"), dictionary).write.parquet(f"{work}/{side}")
+    return best_matches(spark.read.parquet(f"{work}/seekers"), spark.read.parquet(f"{work}/posts"), n)
+
+
 def silver_merge_day(spark, d, day=DAY):
     """What one day's batches change in silver, merged into the history before that day."""
     bronze, dictionary = D.with_run_date_from_file(_bronze(spark, d)), _dictionary(spark, d)
