@@ -3,7 +3,7 @@
 Four filters look at one text alone.  The fifth removes texts that occur more than
 once, and finds them with radix tries: a trie holds whole texts, their common
 prefixes stored once, and each terminal keeps the row that comes first.  Texts are
-dealt to the tries by ranges of their prefixes, so equal texts meet in one trie.
+dealt by their hash, so equal texts meet, and enter a trie in the order of their prefixes.
 What is left of a row is a mask of the filters that it fails; all orders of the
 filters are worked out from the number of rows with each mask.
 """
@@ -28,7 +28,7 @@ MIN_DISTINCT = 50  # distinct words among all words, per cent
 MAX_CAPITALS = 2  # capital letters A-Z among all characters, per cent
 SYMBOLS = b"#$%&*|"
 
-PREFIX = 64  # bytes of a text that decide its range; texts that share them are divided by a hash
+PREFIX = 64  # bytes by which texts are sorted before they enter a trie; texts that share them are sorted by a hash
 LOCAL_BYTES = 8 << 20  # texts in a trie that merges copies before they are moved
 TRIE_BYTES = 64 << 20
 
@@ -40,10 +40,11 @@ def own_failures(text: bytes) -> int:
     """Mask of the filters A to D that a text fails: few words, few distinct ones, many capitals, symbols."""
     words = text.split()  # bytes are split at ASCII white space only
     capitals = len(text) - len(text.translate(None, CAPITALS))
+    characters = len(text if text.isascii() else text.translate(None, CONTINUED))
     return (
         (len(words) < MIN_WORDS)
         | (100 * len(set(words)) < MIN_DISTINCT * len(words)) << 1
-        | (100 * capitals > MAX_CAPITALS * len(text.translate(None, CONTINUED))) << 2
+        | (100 * capitals > MAX_CAPITALS * characters) << 2
         | (len(text.translate(None, SYMBOLS)) < len(text)) << 3
     )
 
@@ -153,9 +154,9 @@ def filter_failures(rows: DataFrame, order: str, part: str, text: str = "text")
     rows that are equal in all this, one is the first.  A null text counts as empty.
 
     Copies meet in a small trie inside each task first, so a text that fills a third of the
-    corpus is moved a few times only.  The others are dealt by ranges of their first bytes;
-    Spark sets the ranges by what it finds, and where many texts begin alike, a hash of the
-    whole text divides them further.
+    corpus is moved a few times only.  The others are dealt by a hash of the whole text, which
+    divides them evenly even where many begin alike.  Ranges of prefixes would have to be found
+    first, by reading and marking all texts once more.
     """
     kinds = dict(absent="boolean", id="long", unnamed="boolean", part="string", mask="int", text="binary")
     schema = StructType().fromDDL(", ".join(f"{name} {kind}" for name, kind in kinds.items()))
@@ -170,8 +171,7 @@ def filter_failures(rows: DataFrame, order: str, part: str, text: str = "text")
     )
     local = given.mapInArrow(_merged(LOCAL_BYTES, True, schema), schema)
     dealt = local.withColumn("spread", F.when(F.col("text").isNull(), F.xxhash64("id")).otherwise(F.xxhash64("text")))
-    keys = [F.substring("text", 1, PREFIX), F.col("spread")]
-    dealt = dealt.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    dealt = dealt.repartition("spread").sortWithinPartitions(F.substring("text", 1, PREFIX), "spread")
     merged = dealt.mapInArrow(_merged(TRIE_BYTES, False, schema), schema)
     own = lambda name, missing: F.when(~F.col(missing), F.col(name)).alias(name)
     return merged.select(own("id", "absent"), own("part", "unnamed"), "mask")

@@ -62,6 +62,12 @@ def audited_rows(spark, partitions=3):
     return rows, spark.createDataFrame(rows, DOCS).repartition(partitions)
 
 
+def test_texts_are_marked_in_one_pass(spark):
+    """Dealing them by ranges would read and mark every text once more, only to find the ranges."""
+    failures = filter_audit.filter_failures(audited_rows(spark)[1], "doc_id", "source")
+    assert "rangepartitioning" not in failures._jdf.queryExecution().executedPlan().toString().lower()
+
+
 def test_failed_filters_equal_a_plain_search(spark):
     rows, table = audited_rows(spark)
     found = filter_audit.filter_failures(table, "doc_id", "source").collect()
