@@ -48,6 +48,22 @@ def test_matches_equal_brute_force(spark):
     assert job_matches(spark.createDataFrame(seekers, STACKS), nobody).collect() == []
 
 
+def test_pairs_of_sets_are_not_stored(spark):
+    """A month has far more pairs of seekers and posts than posts, so only the best may be sorted or moved."""
+    month, techs = dt.date(2025, 5, 1), ["Ada", "C", "Go", "Rust", "Zig"]
+    posts = [(month, f"{i:03}", f"text {i}", sorted({techs[i % 5], techs[i % 3], techs[i % 4]})) for i in range(60)]
+    seekers = [(month, f"s{i}", f"own {i}", sorted({techs[i % 5], techs[i % 2]})) for i in range(20)]
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 4)  # the posts of a month come in many batches
+    try:
+        got = job_matches(spark.createDataFrame(seekers, STACKS), spark.createDataFrame(posts, STACKS), 3)
+        assert as_set(got) == by_hand(seekers, posts, 3)
+    finally:
+        spark.conf.set(batch, before)
+    assert "explode(offered" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_which_posts_take_part(spark):
     stories = [("1", "Ask HN: Who is hiring? (May 2025)", "hiring_desk", 1746057600), ("2", "Ask HN: Who is hiring?", "other", 1746057600)]
     comments = [("10", 1, 1, "<p>Go dev</p>"), ("11", 1, 10, "Go reply"), ("12", 2, 2, "Go there"), ("13", 1, 1, None), ("14", 1, 1, "cook wanted"), ("15", 1, 1, "Go")]
