@@ -1,8 +1,11 @@
 """HTML to text: the documented cases, run through Spark and through the helper directly."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
-from hiring_signals.functions.text import clean_html, html_to_text
+from hiring_signals.functions.text import _clean_html_batch, clean_html, html_to_text
 
 CASES = [
     ("Acme<p> Second line <p>", "Acme\nSecond line"),
@@ -31,3 +34,15 @@ def test_through_spark(spark):
     df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(CASES)], "i int, body string")
     got = {r["i"]: r["t"] for r in df.select("i", html_to_text(df["body"]).alias("t")).collect()}
     assert got == {i: c[1] for i, c in enumerate(CASES)}
+
+
+def test_few_bodies_are_held_as_strings():
+    bodies = pa.array([f"<p>{i} {'word ' * 1000}" for i in range(3000)] + [None])
+    tracemalloc.start()
+    try:
+        cleaned = _clean_html_batch.func(bodies)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [text.split(" ")[0] for text in cleaned.to_pylist()] == [*map(str, range(3000)), ""]
+    assert peak < 4 << 20  # of 15 MB
