@@ -21,7 +21,7 @@ UNKNOWN = "und"
 PROFILE = 400  # n-grams ranked for each language and text
 LEAST_SCORE = 0.35  # clean texts kept aside from learning score 0.44 or more, random letters 0.3 at most
 CODE_BITS = 20  # n-grams are counted under hashes of so many bits
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18  # of text at a time; its n-grams take some 150 times as much memory
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 PREDICTED = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
@@ -136,7 +136,7 @@ def predict(texts: list[str | None], profiles: dict[str, list[int]], most: int =
     n = np.bincount(owners, minlength=len(texts))
     best, language = np.full(len(texts), np.inf), np.full(len(texts), -1)
     for i, name in enumerate(names):
-        places = np.full(1 << CODE_BITS, -1, np.int64)
+        places = np.full(1 << CODE_BITS, -1, np.int32)
         places[profiles[name]] = np.arange(len(profiles[name]))
         there = places[codes]
         moved = np.where(there < 0, most, np.abs(there - ranks))
