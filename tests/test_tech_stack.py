@@ -96,3 +96,16 @@ def test_match_pairs_equal_stacks(spark, tables):
     pairs = {(r["k"], r["standard_name"]) for r in D.match_pairs(posts, dictionary, key="k").collect()}
     stacks = D.with_tech_stack(posts, dictionary, key="k").collect()
     assert pairs == {(r["k"], t) for r in stacks for t in r["tech_stack"]}
+
+
+def test_a_text_gives_each_key_once(spark):
+    text = spark.createDataFrame([("go, Go and C++ 東京🚀",)], "text string")
+    keys = text.select(D._tokens(F.lower("text"), "word")).first()[0]
+    assert sorted(keys) == sorted([" ", "go", ",", "and", "c", "+", "東京", "🚀"])
+
+
+def test_aliases_that_begin_with_a_space(spark):
+    aliases = spark.createDataFrame([(" - ", "Dash"), (" ", "Space")], "alias string, standard_name string")
+    posts = spark.createDataFrame([("1", "a - b"), ("2", "a b"), ("3", "a-b")], "id string, text string")
+    got = {(row.id, row.standard_name) for row in D.match_pairs(posts, aliases).collect()}
+    assert got == {("1", "Dash"), ("2", "Space")}
