@@ -15,8 +15,11 @@ documents, however often it recurs.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +61,21 @@ def exact_ends(lengths: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return total + np.where(last >= 0, ends[last] - total[last], 0)
 
 
+def table(rows: Iterator[tuple], n: int, width: int) -> np.ndarray:
+    """The numbers of ``n`` tuples, one row for each."""
+    return np.fromiter(chain.from_iterable(rows), np.int64, n * width).reshape(n, width)
+
+
+def in_both(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Offsets that occur in both arrays, in order; none is negative."""
+    seen = np.zeros((2, max(first.max(initial=0), second.max(initial=0)) + 1), bool)
+    seen[0, first], seen[1, second] = True, True
+    return np.flatnonzero(seen[0] & seen[1])
+
+
+PLACE = attrgetter("id", "begin", "end")
+
+
 class Aligner:
     """Aligns fragments of text, each with a space before it."""
 
@@ -73,6 +91,7 @@ class Aligner:
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace(SPACE, " ").encode()
             for i, piece in enumerate(named)
         ]
+        self.names = [*map(str, range(max(len(self.bytes_a), len(self.bytes_b))))]
         self.lengths_a, self.lengths_b = (np.array([*map(len, x)], np.int64) for x in (self.bytes_a, self.bytes_b))
 
     def align(self, fragments: list[str]) -> Iterator[tuple]:
@@ -80,13 +99,13 @@ class Aligner:
         text = " " + " ".join(fragments)
         data = text.encode()
         encoding = self.first.encode(text, add_special_tokens=False)
-        ids_a, spans = np.array(encoding.ids, np.int64), np.array(encoding.offsets, np.int64).reshape(-1, 2)
+        ids_a, spans = np.array(encoding.ids, np.int64), table(encoding.offsets, len(encoding), 2)
         if len(data) > len(text):
             leads = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
             spans = np.append(leads, len(data))[spans]
         pieces = self.second.encode(text[1:], return_type="proto").pieces
-        table = np.array([(x.id, x.begin + 1, x.end + 1) for x in pieces], np.int64).reshape(-1, 3)
-        ids_b, begins, ends = table.T.copy()
+        ids_b, begins, ends = table(map(PLACE, pieces), len(pieces), 3).T.copy()
+        begins, ends = begins + 1, ends + 1
         begins[:1], ends_a = 0, exact_ends(self.lengths_a[ids_a], *spans.T)
         ends_b = exact_ends(self.lengths_b[ids_b], begins, ends)
 
@@ -94,13 +113,13 @@ class Aligner:
         tokens_a, tokens_b = (np.searchsorted(np.maximum.accumulate(x), borders, "right") for x in (ends_a, ends_b))
         valid = self._equal(self.bytes_a, ids_a, tokens_a, data, borders) & self._equal(self.bytes_b, ids_b, tokens_b, data, borders)
 
-        together = np.intersect1d(ends_a, ends_b)
+        together = in_both(ends_a, ends_b)
         at_a, at_b = np.searchsorted(ends_a, together), np.searchsorted(ends_b, together)
         pairs = ids_a[at_a] << 32 | ids_b[at_b]
-        names_a, names_b = [*map(str, ids_a.tolist())], [*map(str, ids_b.tolist())]
+        names_a, names_b = ([*map(self.names.__getitem__, x.tolist())] for x in (ids_a, ids_b))
         stops_a, stops_b = (at_a + 1).tolist(), (at_b + 1).tolist()
         groups = [
-            f"{','.join(names_a[i:j])}|{','.join(names_b[k:l])}"
+            f"{names_a[i]}|{names_b[k]}" if j - i == 1 == l - k else f"{','.join(names_a[i:j])}|{','.join(names_b[k:l])}"
             for i, j, k, l in zip([0, *stops_a], stops_a, [0, *stops_b], stops_b)
         ]
         last = np.searchsorted(together, borders, "right").tolist()
@@ -123,17 +142,18 @@ class Chunk:
 
     def __init__(self, aligner: Aligner, number: int) -> None:
         self.aligner, self.number, self.size = aligner, number, 0
-        self.codes, self.groups, self.pairs = {}, [], []
+        self.codes, self.groups, self.pairs = defaultdict(), [], []
+        self.codes.default_factory = self.codes.__len__  # a new fragment gets the next number
         self.sizes = np.zeros((0, 4), np.int64)  # valid, n_a, n_b, n_links of each fragment
         self.uses = np.zeros(0, np.int64)
 
     def add(self, texts: list[str | None], digest: bool) -> list:
         """Totals, groups and packed fragment numbers of each text."""
         codes, known = self.codes, len(self.codes)
-        numbers = [[codes.setdefault(x, len(codes)) for x in CUT.split(text)] if text else [] for text in texts]
+        numbers = [[*map(codes.__getitem__, CUT.split(text))] if text else [] for text in texts]
         self._align([*codes][known:] if len(codes) > known else [])
         counts = [len(x) for x in numbers]
-        flat = np.fromiter((i for x in numbers for i in x), np.int64, sum(counts))
+        flat = np.fromiter(chain.from_iterable(numbers), np.int64, sum(counts))
         running = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self.sizes[flat], axis=0)])
         stops = np.cumsum(counts)
         totals = running[stops] - running[stops - counts]
@@ -141,7 +161,7 @@ class Chunk:
         self.uses += np.bincount(flat[np.repeat(whole, counts)], minlength=len(codes))
         totals[~whole] = 0
         self.size += sum(len(text) for text in texts if text)
-        joined = [";".join([self.groups[i] for i in x]) if fine else "" for x, fine in zip(numbers, whole)]
+        joined = [";".join(map(self.groups.__getitem__, x)) if fine else "" for x, fine in zip(numbers, whole)]
         if digest:
             joined = [sha256(x.encode()).hexdigest() if x else "" for x in joined]
         packed = [np.array(x if fine else [], np.uint32).tobytes() for x, fine in zip(numbers, whole)]

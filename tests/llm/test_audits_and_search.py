@@ -210,3 +210,9 @@ def test_search_leaves_odd_vectors_out(spark):
     found = largest_products.largest_products(table, "vec_id", "vector", F.lit(True)).collect()
     assert sorted((row.query_id, row.vec_id) for row in found) == [(a, b) for a in (0, 1, 6) for b in (0, 1, 6) if a != b]
     assert largest_products.largest_products(table.where("false"), "vec_id", "vector", F.lit(True)).collect() == []
+
+
+def test_offsets_in_both_arrays():
+    first, second = np.array([3, 1, 3, 9]), np.array([9, 3, 4, 9, 12])
+    assert token_alignment.in_both(first, second).tolist() == [3, 9]
+    assert token_alignment.in_both(first[:0], second).tolist() == []
