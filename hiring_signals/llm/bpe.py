@@ -25,7 +25,7 @@ from tokenizers import Tokenizer, models
 
 from hiring_signals.llm.columns import add_columns
 
-CACHED = 800_000
+CACHED = 400_000  # runs of text, and as many fragments; every worker process holds its own, some 100 MB at most
 
 ENCODED = StructType([StructField("ids", BinaryType()), StructField("decoded", StringType())])
 
@@ -71,9 +71,11 @@ class Codec(dict):
 
     def __init__(self, spec: str) -> None:
         super().__init__()
-        content, model = json.loads(spec), json.loads(spec)["model"]
+        content = json.loads(spec)
+        model = content["model"]
         self.fragments = Fragments(model["vocab"], model["merges"], model["end_of_word_suffix"])
-        self.splitter = Tokenizer.from_str(spec)
+        whole = Tokenizer.from_str(spec)
+        self.normalizer, self.pre_tokenizer = whole.normalizer, whole.pre_tokenizer  # without a third copy of the vocabulary
         self.special = {token["content"]: token["id"] for token in content["added_tokens"]}
         self.apart = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         named = model["vocab"] | self.special
@@ -105,8 +107,8 @@ class Codec(dict):
 
     def _plain(self, text: str) -> bytes:
         if not COMMON.fullmatch(text):
-            text = self.splitter.normalizer.normalize_str(text)
-            words = [word for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(text)]
+            text = self.normalizer.normalize_str(text)
+            words = [word for word, _ in self.pre_tokenizer.pre_tokenize_str(text)]
             return b"".join(map(self.fragments.__getitem__, words))
         return b"".join(map(self.__getitem__, text.lower().split()))
 

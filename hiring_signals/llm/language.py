@@ -21,7 +21,7 @@ UNKNOWN = "und"
 PROFILE = 400  # n-grams ranked for each language and text
 LEAST_SCORE = 0.35  # clean texts kept aside from learning score 0.44 or more, random letters 0.3 at most
 CODE_BITS = 20  # n-grams are counted under hashes of so many bits
-SLICE_BYTES = 1 << 18  # of text at a time; its n-grams take some 150 times as much memory
+SLICE_BYTES = 1 << 16  # of text at a time; its n-grams take some 150 times as much memory
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 PREDICTED = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
@@ -104,7 +104,7 @@ def learn_profiles(
                 index = np.array([known.index(name) for name in names], np.int64)[owners]
                 for i, name in enumerate(known):
                     total = totals.setdefault(name, np.zeros(1 << CODE_BITS, np.int64))
-                    total += np.bincount(codes[index == i], minlength=1 << CODE_BITS)
+                    np.add.at(total, codes[index == i], 1)
                 if len(totals) > 16:
                     yield from _counted(totals)
         yield from _counted(totals)
@@ -135,10 +135,11 @@ def predict(texts: list[str | None], profiles: dict[str, list[int]], most: int =
     owners, codes, ranks = top_grams(texts, most)
     n = np.bincount(owners, minlength=len(texts))
     best, language = np.full(len(texts), np.inf), np.full(len(texts), -1)
+    places = np.full(1 << CODE_BITS, -1, np.int32)
     for i, name in enumerate(names):
-        places = np.full(1 << CODE_BITS, -1, np.int32)
         places[profiles[name]] = np.arange(len(profiles[name]))
         there = places[codes]
+        places[profiles[name]] = -1
         moved = np.where(there < 0, most, np.abs(there - ranks))
         distance = np.bincount(owners, moved, len(texts))
         nearer = (distance < best) & (n > 0)
